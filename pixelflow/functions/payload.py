@@ -96,19 +96,34 @@ def items(v: Column) -> Column:
     return array_elements(v, "$.ecommerce.items")
 
 
-def strict_json(text_col: Column) -> Column:
-    """Parse text as strict JSON, the way a browser's JSON.parse accepts it.
-
-    ``try_parse_json`` ignores trailing text after the first value, so the text
-    is parsed inside ``[<text>,"<md5 of text>"]``: the result is valid only when
-    the second element reads back as that digest, which trailing text, a second
-    value or a missing bracket all break.  Returns the VARIANT of the text's
-    value, or NULL when the text is not strict JSON.
-    """
+def strict_json_parts(text_col: Column) -> dict[str, Column]:
+    """The two halves of strict parsing, to be evaluated once each (see ``strict_json_text``)."""
     digest = F.md5(text_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text_col, F.lit(',"'), digest, F.lit('"]')))
-    ok = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return {
+        "_strict_ok": F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False)),
+        "_strict_full": F.to_json(wrapped),
+    }
+
+
+def strict_json_from_parts(ok: Column, full: Column) -> Column:
+    # full = '[' + canonical + ',"' + digest + '"]' and an md5 digest has 32 characters.
+    return F.when(ok, F.substr(full, F.lit(2), F.length(full) - F.lit(37)))
+
+
+def strict_json_text(text_col: Column) -> Column:
+    """Canonical JSON text of ``text_col`` when it is strict JSON, else NULL.
+
+    Strict means what a browser's JSON.parse accepts: double quotes only, no
+    trailing text, repeated keys allowed (the last wins).  ``try_parse_json``
+    ignores text after the first value, so the text is parsed inside
+    ``[<text>,"<digest of text>"]``: it is valid only when element 1 reads back
+    as that digest, which trailing text, a second value or a stray bracket all
+    break.  The canonical text is then cut out of the wrapper's serialisation,
+    so the value is never copied out of the wrapper.
+    """
+    parts = strict_json_parts(text_col)
+    return strict_json_from_parts(parts["_strict_ok"], parts["_strict_full"])
 
 
 def is_container_json(json_text: Column) -> Column:

@@ -74,10 +74,8 @@ def consent_gate(pushes: DataFrame, require_login: bool = True, block: int = 1 <
 
 def pixel_payload(ecommerce: Column) -> Column:
     """The payload the tag sends: {"ecommerce": <parsed value>}, or {} when unparseable."""
-    value = P.strict_json(ecommerce)
-    return F.when(value.isNotNull(), F.concat(F.lit('{"ecommerce":'), F.to_json(value), F.lit("}"))).otherwise(
-        F.lit("{}")
-    )
+    value = P.strict_json_text(ecommerce)
+    return F.when(value.isNotNull(), F.concat(F.lit('{"ecommerce":'), value, F.lit("}"))).otherwise(F.lit("{}"))
 
 
 def pixel_url(event_type: Column, session_id: Column, user_id: Column, payload: Column) -> Column:
