@@ -97,3 +97,14 @@ def test_classification_does_not_depend_on_partitioning(spark, data_root):
     b = ingest.rejected_requests(ingest.classify_requests(ingest.parse_pixel_requests(log.repartition(5))))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.where(F.col("reason").isNull()).count() == 0
+
+
+def test_views_answer_sql(spark):
+    from pixelflow.sources.views import register_views
+
+    store = fresh_store(spark)
+    jobs.collect_events(spark, request_log(spark, 4), store)
+    jobs.enrich(spark, store, fx.profiles(spark), "2025-07-01 00:00:00")
+    assert set(register_views(spark, store.root)) >= {"raw_events", "enriched_events"}
+    got = spark.sql("SELECT event_type, COUNT(*) AS n FROM enriched_events GROUP BY event_type").collect()
+    assert [tuple(r) for r in got] == [("page_view", 4)]
