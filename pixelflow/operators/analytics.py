@@ -288,14 +288,12 @@ def abandoned_checkouts(enriched: DataFrame) -> DataFrame:
 
     With no purchases at all every checkout qualifies (NULL session included);
     a single purchase with a NULL session empties the answer.  The two counts
-    are scalar subqueries; the anti-join itself never broadcasts unmeasured data.
+    come from one global aggregate (a single row); the anti-join itself never
+    broadcasts unmeasured data.
     """
     purchases = enriched.where(F.col("event_type") == PURCHASE)
-    stats = purchases.agg(
-        F.count(F.lit(1)).alias("n"), F.count("session_id").alias("with_session")
-    )
-    n = stats.select("n").scalar()
-    with_session = stats.select("with_session").scalar()
+    stats = purchases.agg(F.count(F.lit(1)).alias("n"), F.count("session_id").alias("with_session")).first()
+    n, with_session = F.lit(stats["n"]), F.lit(stats["with_session"])
     no_purchase = enriched.where((F.col("event_type") == CHECKOUT) & (n == 0)).select(_email_label(), "session_id")
     by_session = _abandoned_rows(enriched, ["user_email"]).where(n == with_session).select(_email_label(), "session_id")
     return no_purchase.unionByName(by_session).distinct()

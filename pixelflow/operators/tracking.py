@@ -26,21 +26,30 @@ def unique_pushes(pushes: DataFrame) -> DataFrame:
 
 
 def with_consent(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Adds ``consent``: the page load's latest decision at or before the push, else false."""
+    """Adds ``consent``: the page load's latest decision at or before the push, else false.
+
+    Copies of a push (same seq) are kept once.
+    """
     decision = F.when(F.col("event") == F.lit("consent_update"), F.col("marketing_consent"))
     carried = carry_forward(
-        pushes.withColumn("_decision", decision), ["client_id", "session_id"], "seq", "_decision", "_consent", block
+        pushes.withColumn("_decision", decision), ["client_id", "session_id"], "seq", "_decision", "_consent", block,
+        unique=True,
     )
     return carried.withColumn("consent", F.coalesce(F.col("_consent"), F.lit(False))).drop("_decision", "_consent")
 
 
 def with_identity(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Adds ``user_id`` and ``user_email`` of the browser's latest login at or before the push."""
+    """Adds ``user_id`` and ``user_email`` of the browser's latest login at or before the push.
+
+    Copies of a push (same seq) are kept once.
+    """
     login = F.when(
         (F.col("event") == F.lit("user_login")) & F.col("user").isNotNull() & F.col("user.id").isNotNull(),
         F.col("user"),
     )
-    carried = carry_forward(pushes.withColumn("_login", login), ["client_id"], "seq", "_login", "_user", block)
+    carried = carry_forward(
+        pushes.withColumn("_login", login), ["client_id"], "seq", "_login", "_user", block, unique=True
+    )
     return carried.select(
         *[c for c in pushes.columns],
         F.col("_user.id").alias("user_id"),
@@ -49,18 +58,18 @@ def with_identity(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
 
 
 def consent_state(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    return with_consent(unique_pushes(pushes), block).select("seq", "client_id", "session_id", "event", "consent")
+    return with_consent(pushes, block).select("seq", "client_id", "session_id", "event", "consent")
 
 
 def carry_identity(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    return with_identity(unique_pushes(pushes), block).select(
+    return with_identity(pushes, block).select(
         "seq", "client_id", "session_id", "event", "user_id", "user_email"
     )
 
 
 def gated_pushes(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Unique pushes with consent and carried identity attached."""
-    return with_identity(with_consent(unique_pushes(pushes), block), block)
+    """Pushes (copies kept once) with consent and carried identity attached."""
+    return with_identity(with_consent(pushes, block), block)
 
 
 def consent_gate(pushes: DataFrame, require_login: bool = True, block: int = 1 << 16) -> DataFrame:
