@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixelflow import schemas
@@ -41,6 +41,20 @@ def _num(name: str) -> int | None:
     return int(value) if key in ("v", "batch") and value.isdigit() else None
 
 
+def _observed_write(df: DataFrame, target: str) -> dict:
+    """Write ``df`` as Parquet to ``target`` and return its row count and id range.
+
+    The figures are gathered by an ``Observation`` during the write itself, so
+    no second pass over the data is needed.
+    """
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if "id" in df.columns:
+        metrics += [F.min("id").alias("min_id"), F.max("id").alias("max_id")]
+    observation = Observation()
+    df.observe(observation, *metrics).write.mode("overwrite").parquet(target)
+    return dict(observation.get)
+
+
 @dataclass
 class Store:
     """A folder holding the pipeline's stored tables."""
@@ -94,12 +108,8 @@ class Store:
     def _write_snapshot(self, table: str, df: DataFrame, version: int) -> dict:
         """Write one snapshot folder, then record its row count and largest id."""
         target = f"{self.path(table)}/v={version}"
-        df.write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(SCHEMAS[table]).parquet(target)
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        if "id" in written.columns:
-            aggs.append(F.max("id").alias("max_id"))
-        meta = {"version": version, **written.agg(*aggs).first().asDict()}
+        stats = _observed_write(df, target)
+        meta = {"version": version, "rows": stats["rows"], "max_id": stats.get("max_id")}
         fs.write_text(self.spark, f"{self.path(table)}/_meta/v={version}.json", json.dumps(meta))
         return meta
 
@@ -140,12 +150,8 @@ class Store:
     def write_batch(self, table: str, df: DataFrame, batch: int) -> dict:
         """Write (or rewrite) one batch folder, then its manifest."""
         target = f"{self.path(table)}/batch={batch}"
-        df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(SCHEMAS[table]).parquet(target)
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        if "id" in written.columns:
-            aggs += [F.min("id").alias("min_id"), F.max("id").alias("max_id")]
-        meta = {"batch": batch, **written.agg(*aggs).first().asDict()}
+        stats = _observed_write(df.select(*SCHEMAS[table].fieldNames()), target)
+        meta = {"batch": batch, **stats}
         fs.write_text(self.spark, f"{self.path(table)}/_meta/batch={batch}.json", json.dumps(meta))
         return meta
 
