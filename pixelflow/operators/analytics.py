@@ -480,3 +480,35 @@ def sanitize_ids(raw: DataFrame) -> DataFrame:
     return raw.withColumn("session_id", sanitize_id(F.col("session_id"))).withColumn(
         "user_id", sanitize_id(F.col("user_id"))
     )
+
+
+def checkout_step_dropoff(enriched: DataFrame) -> DataFrame:
+    """Per checkout step: sessions that reached it, went on to a later step, or bought.
+
+    A session reaches a step when one of its checkout rows carries that
+    ``ecommerce.checkout_step``.  Both inputs are aggregated to one row per
+    (session, step) and per session before they meet, so a busy session costs
+    one row in the join.
+    """
+    v = P.parse(F.col("payload"))
+    rows = enriched.where(F.col("session_id").isNotNull() & F.col("event_type").isin(CHECKOUT, PURCHASE))
+    steps = (
+        rows.where(F.col("event_type") == CHECKOUT)
+        .select("session_id", P.integral(v, "$.ecommerce.checkout_step").alias("checkout_step"))
+        .where(F.col("checkout_step").isNotNull())
+        .distinct()
+    )
+    per_session = rows.select(
+        "session_id", P.integral(v, "$.ecommerce.checkout_step").alias("_step"), "event_type"
+    ).groupBy("session_id").agg(
+        F.max("_step").alias("_top"), F.bool_or(F.col("event_type") == PURCHASE).alias("_bought")
+    )
+    return (
+        steps.join(per_session, "session_id")
+        .groupBy("checkout_step")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            _count_if(F.col("_top") > F.col("checkout_step")).alias("reached_later_step"),
+            _count_if(F.col("_bought")).alias("purchased"),
+        )
+    )

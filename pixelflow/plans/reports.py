@@ -381,3 +381,14 @@ def consent_gate_stream(spark, folder):
     store, ckpt = _stream_run(spark, "gate-stream")
     S.consent_gate_stream(spark, f"{folder.rstrip('/')}/datalayer_pushes.parquet", store, ckpt)
     return store.read_appended(S.PIXEL_REQUESTS)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def checkout_step_dropoff(spark, folder):
+    return A.checkout_step_dropoff(enriched_history(spark, folder))
+
+
+def collector_retry_share(spark, folder):
+    return G.collector_repeats(hit_log(spark, folder))
