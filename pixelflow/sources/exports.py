@@ -39,10 +39,13 @@ def read_contacts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_events_json(events: DataFrame, location: str) -> None:
-    """Write events as JSON Lines with the payload nested as a JSON value, NULLs kept as null."""
+    """Write events as JSON Lines with the payload nested as a JSON value, NULLs kept as null.
+
+    ``location`` must not exist yet; an existing folder is never replaced.
+    """
     out = events.withColumn("payload", F.try_parse_json(F.col("payload")))
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .json(location)

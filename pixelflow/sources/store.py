@@ -1,13 +1,17 @@
 """The stored tables: raw events (append), enriched events and user contacts (snapshots).
 
 Plain Parquet has no transactions, so every write goes to a folder of its own
-and becomes visible only once complete:
-
-* snapshot tables live in ``<table>/v=<n>/``; readers take the highest ``n``
-  whose ``_SUCCESS`` marker exists, so a failed or partial run leaves the
-  previous snapshot in force and nothing ever overwrites a folder being read.
-* the raw table lives in ``raw_events/batch=<n>/``; a batch that is rerun
-  overwrites only its own folder.  A small manifest per batch records its id
+that did not exist before, and becomes visible only once complete.  Nothing
+is ever deleted or overwritten:
+
+* snapshot tables live in ``<table>/v=<n>/``; a new snapshot takes a number
+  above every existing folder, and readers take the highest ``n`` that is
+  committed (``_SUCCESS`` plus its manifest).  A failed run leaves the
+  previous snapshot in force, and no folder being read is ever rewritten.
+* append tables live in ``<table>/batch=<n>/attempt=<k>/``.  Writing batch
+  ``n`` again (a replayed stream batch) adds a new attempt; readers use the
+  newest committed attempt of each batch, so a rerun replaces its own output
+  instead of adding to it.  A small manifest per attempt records its id
   range, so the next batch learns where ids continue without scanning events.
 """
 
@@ -36,22 +40,27 @@ SCHEMAS = {
 }
 
 
-def _num(name: str) -> int | None:
-    key, _, value = name.partition("=")
-    return int(value) if key in ("v", "batch") and value.isdigit() else None
+def _num(name: str, key: str) -> int | None:
+    k, _, value = name.partition("=")
+    return int(value) if k == key and value.isdigit() else None
+
 
+def _numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    return sorted(n for n in (_num(x, key) for x in fs.list_dirs(spark, folder)) if n is not None)
 
-def _observed_write(df: DataFrame, target: str) -> dict:
-    """Write ``df`` as Parquet to ``target`` and return its row count and id range.
+
+def observed_write(df: DataFrame, target: str) -> dict:
+    """Write ``df`` as Parquet to a new folder ``target``; return its row count and id range.
 
     The figures are gathered by an ``Observation`` during the write itself, so
-    no second pass over the data is needed.
+    no second pass over the data is needed.  An existing ``target`` is an
+    error: nothing is overwritten.
     """
     metrics = [F.count(F.lit(1)).alias("rows")]
     if "id" in df.columns:
         metrics += [F.min("id").alias("min_id"), F.max("id").alias("max_id")]
     observation = Observation()
-    df.observe(observation, *metrics).write.mode("overwrite").parquet(target)
+    df.observe(observation, *metrics).write.mode("errorifexists").parquet(target)
     return dict(observation.get)
 
 
@@ -67,30 +76,31 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def _parts(self, table: str, prefix: str) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.path(table)):
-            n = _num(name)
-            if n is not None and name.startswith(prefix) and fs.exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
-                out.append(n)
-        return sorted(out)
+    def _committed(self, folder: str, meta: str) -> bool:
+        return fs.exists(self.spark, f"{folder}/_SUCCESS") and fs.exists(self.spark, meta)
 
     def ensure_tables(self) -> None:
         """Create the stored tables that do not exist yet; existing data stays as it is."""
         for table in (RAW, REJECTED):
             fs.mkdirs(self.spark, self.path(table))
         for table in (ENRICHED, CONTACTS):
-            if not self._parts(table, "v="):
-                self._write_snapshot(table, self.empty(table), 0)
+            if not _numbers(self.spark, self.path(table), "v"):
+                self.replace(table, self.empty(table))
 
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
     # ------------------------------------------------------------ snapshots
 
+    def _snapshot_meta_path(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/_meta/v={version}.json"
+
     def snapshot_version(self, table: str) -> int | None:
-        versions = self._parts(table, "v=")
-        return versions[-1] if versions else None
+        """Highest committed snapshot number, or None."""
+        for v in reversed(_numbers(self.spark, self.path(table), "v")):
+            if self._committed(f"{self.path(table)}/v={v}", self._snapshot_meta_path(table, v)):
+                return v
+        return None
 
     def read_snapshot(self, table: str) -> DataFrame:
         """The current snapshot; a missing table is an error, not an empty result."""
@@ -103,59 +113,73 @@ class Store:
         version = self.snapshot_version(table)
         if version is None:
             return {}
-        return json.loads(fs.read_text(self.spark, f"{self.path(table)}/_meta/v={version}.json"))
+        return json.loads(fs.read_text(self.spark, self._snapshot_meta_path(table, version)))
 
-    def _write_snapshot(self, table: str, df: DataFrame, version: int) -> dict:
-        """Write one snapshot folder, then record its row count and largest id."""
-        target = f"{self.path(table)}/v={version}"
-        stats = _observed_write(df, target)
+    def replace(self, table: str, df: DataFrame) -> dict:
+        """Write ``df`` as the table's next snapshot and return its manifest."""
+        existing = _numbers(self.spark, self.path(table), "v")
+        version = (existing[-1] if existing else 0) + 1
+        stats = observed_write(df.select(*SCHEMAS[table].fieldNames()), f"{self.path(table)}/v={version}")
         meta = {"version": version, "rows": stats["rows"], "max_id": stats.get("max_id")}
-        fs.write_text(self.spark, f"{self.path(table)}/_meta/v={version}.json", json.dumps(meta))
+        fs.write_text(self.spark, self._snapshot_meta_path(table, version), json.dumps(meta))
         return meta
 
-    def replace(self, table: str, df: DataFrame) -> dict:
-        """Write ``df`` as the table's next snapshot and return its metadata."""
-        current = self.snapshot_version(table)
-        return self._write_snapshot(table, df.select(*SCHEMAS[table].fieldNames()), (current or 0) + 1)
-
     # ------------------------------------------------------------ appends
 
-    def batches(self, table: str) -> list[int]:
-        return self._parts(table, "batch=")
+    def _attempt_meta_path(self, table: str, batch: int, attempt: int) -> str:
+        return f"{self.path(table)}/_meta/batch={batch}/attempt={attempt}.json"
+
+    def _attempt(self, table: str, batch: int) -> int | None:
+        """Newest committed attempt of a batch, or None."""
+        folder = f"{self.path(table)}/batch={batch}"
+        for a in reversed(_numbers(self.spark, folder, "attempt")):
+            if self._committed(f"{folder}/attempt={a}", self._attempt_meta_path(table, batch, a)):
+                return a
+        return None
+
+    def batches(self, table: str) -> dict[int, int]:
+        """Committed batches and the attempt that counts for each."""
+        out = {}
+        for n in _numbers(self.spark, self.path(table), "batch"):
+            a = self._attempt(table, n)
+            if a is not None:
+                out[n] = a
+        return out
 
     def read_appended(self, table: str) -> DataFrame:
         """All committed batches of an append-only table."""
-        paths = [f"{self.path(table)}/batch={n}" for n in self.batches(table)]
+        paths = [f"{self.path(table)}/batch={n}/attempt={a}" for n, a in sorted(self.batches(table).items())]
         if not paths:
             return self.empty(table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
+    def batch_meta(self, table: str, batch: int) -> dict:
+        a = self._attempt(table, batch)
+        if a is None:
+            return {}
+        return json.loads(fs.read_text(self.spark, self._attempt_meta_path(table, batch, a)))
+
     def last_id_before(self, table: str, batch: int) -> int:
         """Largest id written by committed batches numbered below ``batch`` (0 if none)."""
         best = 0
-        for n in self.batches(table):
+        for n, a in self.batches(table).items():
             if n >= batch:
                 continue
-            meta = self.batch_meta(table, n)
+            meta = json.loads(fs.read_text(self.spark, self._attempt_meta_path(table, n, a)))
             if meta.get("max_id") is not None:
                 best = max(best, int(meta["max_id"]))
         return best
 
-    def batch_meta(self, table: str, batch: int) -> dict:
-        location = f"{self.path(table)}/_meta/batch={batch}.json"
-        if not fs.exists(self.spark, location):
-            return {}
-        return json.loads(fs.read_text(self.spark, location))
-
     def write_batch(self, table: str, df: DataFrame, batch: int) -> dict:
-        """Write (or rewrite) one batch folder, then its manifest."""
-        target = f"{self.path(table)}/batch={batch}"
-        stats = _observed_write(df.select(*SCHEMAS[table].fieldNames()), target)
-        meta = {"batch": batch, **stats}
-        fs.write_text(self.spark, f"{self.path(table)}/_meta/batch={batch}.json", json.dumps(meta))
+        """Write batch ``batch`` as a new attempt, then its manifest; the newest attempt counts."""
+        folder = f"{self.path(table)}/batch={batch}"
+        existing = _numbers(self.spark, folder, "attempt")
+        attempt = (existing[-1] if existing else 0) + 1
+        stats = observed_write(df.select(*SCHEMAS[table].fieldNames()), f"{folder}/attempt={attempt}")
+        meta = {"batch": batch, "attempt": attempt, **stats}
+        fs.write_text(self.spark, self._attempt_meta_path(table, batch, attempt), json.dumps(meta))
         return meta
 
     def next_batch(self, table: str) -> int:
-        existing = fs.list_dirs(self.spark, self.path(table))
-        numbers = [n for n in (_num(x) for x in existing) if n is not None]
-        return (max(numbers) + 1) if numbers else 1
+        numbers = _numbers(self.spark, self.path(table), "batch")
+        return (numbers[-1] + 1) if numbers else 1

@@ -108,3 +108,14 @@ def test_views_answer_sql(spark):
     assert set(register_views(spark, store.root)) >= {"raw_events", "enriched_events"}
     got = spark.sql("SELECT event_type, COUNT(*) AS n FROM enriched_events GROUP BY event_type").collect()
     assert [tuple(r) for r in got] == [("page_view", 4)]
+
+
+def test_uncommitted_attempt_is_ignored(spark):
+    store = fresh_store(spark)
+    store.ensure_tables()
+    jobs.collect_batch(store, request_log(spark, 3), 1)
+    # A later attempt that crashed before its manifest was written.
+    request_log(spark, 1).write.parquet(f"{store.path(RAW)}/batch=1/attempt=2")
+    assert store.read_appended(RAW).count() == 3
+    jobs.collect_batch(store, request_log(spark, 2), 1)
+    assert store.read_appended(RAW).count() == 2
