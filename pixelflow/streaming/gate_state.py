@@ -33,11 +33,17 @@ STATE = T.StructType([
 _COLUMNS = [f.name for f in OUTPUT.fields]
 
 
+def _missing(x) -> bool:
+    return x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NA or x is pd.NaT
+
+
 def gate_browser(key, frames, state: GroupState):
-    """Apply consent and login rules to one browser's new pushes, vectorised in seq order.
+    """Apply consent and login rules to one browser's new pushes, in seq order.
 
     Pushes at or below the highest seq already handled are repeats and are
-    skipped, so a row exported twice is emitted at most once.
+    skipped, so a row exported twice is emitted at most once.  Groups are a
+    browser's pushes within one micro-batch, usually a handful of rows, so a
+    plain pass over numpy columns beats per-group pandas operations.
     """
     (client_id,) = key
     if state.exists:
@@ -45,34 +51,36 @@ def gate_browser(key, frames, state: GroupState):
         consents = json.loads(consents_text)
     else:
         last_seq, user_id, user_email, consents = -1, None, None, {}
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf[pdf["seq"] > last_seq].drop_duplicates("seq").sort_values("seq").reset_index(drop=True)
-    if pdf.empty:
-        yield pd.DataFrame([], columns=_COLUMNS)
-        return
-    # Consent: the page load's last decision so far, else the one kept from earlier batches, else false.
-    decisions = pdf["consent_value"].where(pdf["event"].eq("consent_update")).astype("object")
-    decisions = decisions.where(decisions.notna(), None)
-    running = decisions.groupby(pdf["session_id"]).ffill()
-    earlier = pdf["session_id"].map(lambda s: consents.get(s))
-    consent = running.where(running.notna(), earlier).fillna(False).astype(bool)
-    # Login: the latest user_login with an id, carried forward; its email travels with it.
-    is_login = pdf["event"].eq("user_login") & pdf["login_id"].notna()
-    login_at = pd.Series(np.where(is_login, np.arange(len(pdf)), np.nan)).ffill()
-    has_login = login_at.notna().to_numpy()
-    at = login_at.fillna(0).astype(int).to_numpy()
-    carried_id = pd.Series(np.where(has_login, pdf["login_id"].to_numpy()[at], user_id), dtype="object")
-    carried_email = pd.Series(np.where(has_login, pdf["login_email"].to_numpy()[at], user_email), dtype="object")
-    send = pdf["event"].isin(ECOMMERCE_EVENTS) & consent & carried_id.notna()
-    out = pdf[send].assign(client_id=client_id, user_id=carried_id[send])
-    for session, value in decisions.groupby(pdf["session_id"]).last().items():
-        if value is not None and not pd.isna(value):
-            consents[session] = bool(value)
-    last_email = carried_email.iloc[-1]
-    state.update((
-        int(pdf["seq"].iloc[-1]),
-        carried_id.iloc[-1],
-        None if last_email is None or pd.isna(last_email) else last_email,
-        json.dumps(consents),
-    ))
-    yield out[_COLUMNS]
+    frames = list(frames)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    col = {c: pdf[c].to_numpy(dtype=object) for c in pdf.columns if c != "seq"}
+    seq = pdf["seq"].to_numpy()
+    order = np.argsort(seq, kind="stable")
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = seq[order][1:] != seq[order][:-1]
+    rows = order[first & (seq[order] > last_seq)]
+    sent = []
+    for i in rows:
+        ev = col["event"][i]
+        if ev == "consent_update":
+            if not _missing(col["consent_value"][i]):
+                consents[col["session_id"][i]] = bool(col["consent_value"][i])
+        elif ev == "user_login":
+            if not _missing(col["login_id"][i]):
+                user_id = col["login_id"][i]
+                email = col["login_email"][i]
+                user_email = None if _missing(email) else email
+        elif ev in ECOMMERCE_EVENTS and user_id is not None and consents.get(col["session_id"][i], False):
+            sent.append((i, user_id))
+    if len(rows):
+        state.update((int(seq[rows[-1]]), user_id, user_email, json.dumps(consents)))
+    idx = np.array([i for i, _ in sent], dtype=int)
+    yield pd.DataFrame({
+        "seq": seq[idx],
+        "client_id": [client_id] * len(idx),
+        "session_id": col["session_id"][idx],
+        "ts": pdf["ts"].to_numpy()[idx],
+        "event": col["event"][idx],
+        "user_id": [u for _, u in sent],
+        "ecommerce": col["ecommerce"][idx],
+    }, columns=_COLUMNS)
