@@ -99,3 +99,18 @@ def test_collector_matches_python(spark, data_root, folder):
         assert json.loads(r.payload) == json.loads(p["payload"])
         assert r.created_at == line.received_at.replace(microsecond=0)
     assert Counter(r.event_type for r in accepted) == Counter(expected[r.request_seq][1]["event_type"] for r in ok)
+
+
+def test_reject_reason_counts_match_python(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    log = reports.hit_log(spark, path)
+    lines = [r for r in log.collect() if r.url.split("?", 1)[0] == "/collect-pixel"]
+    per_day, refused = Counter(), Counter()
+    for r in lines:
+        day = r.received_at.date()
+        per_day[day] += 1
+        reason = classify(r.url)[0]
+        if reason is not None:
+            refused[(day, reason)] += 1
+    got = {(r.day, r.reason): (r.refused, r.refused_share) for r in reports.reject_reason_counts(spark, path).collect()}
+    assert got == {k: (n, n / per_day[k[0]]) for k, n in refused.items()}
