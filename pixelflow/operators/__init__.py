@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps.  None of them collects data to the driver."""
+"""DataFrame-to-DataFrame steps.  None of them brings event rows to the Spark driver."""

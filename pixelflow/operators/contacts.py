@@ -46,10 +46,19 @@ def clean_contacts(contact_details: DataFrame) -> DataFrame:
     )
 
 
+def join_contacts(users: DataFrame, contact_details: DataFrame) -> DataFrame:
+    """Seen users with their cleaned contact fields; contacts of unseen users drop out.
+
+    The contact export is reduced to one cleaned row per id before the join,
+    so repeated export records never multiply users.
+    """
+    return users.join(clean_contacts(contact_details), "user_id", "left")
+
+
 def contact_updates(enriched: DataFrame, contact_details: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Rows to upsert: every seen user with latest attributes and cleaned contact fields."""
     attrs = latest_user_attributes(enriched).drop("latest_id")
-    return attrs.join(clean_contacts(contact_details), "user_id", "left").select(
+    return join_contacts(attrs, contact_details).select(
         "user_id", "user_email", "loyalty_status", "country", "salutation", "phone",
         timestamp_literal(now).alias("updated_at"),
     )

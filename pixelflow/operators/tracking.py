@@ -143,12 +143,15 @@ def consent_decisions_by_day(pushes: DataFrame) -> DataFrame:
 def recent_pushes(pushes: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n`` pushes of each page load, rank 1 the newest.
 
-    The rank filter is planned as a window group limit, applied on the map
-    side before the shuffle, so a long page load ships only ``n`` rows per task.
+    Copies of a push share its page load and seq, so ``dense_rank`` gives
+    them one rank; the rank filter is planned as a window group limit applied
+    on the map side before the only shuffle, and copies are dropped afterwards
+    on the same partitioning.  A long page load ships at most ``n`` distinct
+    pushes per task.
     """
     w = Window.partitionBy("client_id", "session_id").orderBy(F.desc("seq"))
-    ranked = unique_pushes(pushes).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= n).select(
+    ranked = pushes.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
+    return ranked.dropDuplicates(["client_id", "session_id", "seq"]).select(
         "client_id", "session_id", F.col("rank").cast("int").alias("rank"), "seq", "event", "ts"
     )
 
