@@ -1,11 +1,16 @@
 """Identity clusters: browsers and user accounts linked through logins.
 
 Nodes are browser ids and user ids; each (browser, user) login is an edge.  A
-cluster is a connected component, labelled by its smallest user id.  Labels
-are propagated with two aggregations per round (users to browsers, browsers
-to users) until no label shrinks, however long the chains.  Each round's
-labels are checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor only repeats one round.
+cluster is a connected component, labelled by its smallest user id.
+
+Components are found by alternating the Large-Star and Small-Star edge
+rewrites of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(SoCC 2014).  Each rewrite is one aggregate (a node's smallest neighbour) and
+one join, and the number of rounds grows with the logarithm of the component
+size rather than with the length of the longest chain.  When the edge set
+stops changing every component is a star around its smallest node.  Each
+round's edges are checkpointed to the shared checkpoint folder, so lineage
+stays short and a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
@@ -13,39 +18,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelflow.session import shared_dir
+from pixelflow.session import cut_lineage
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (a, b) with a < b, no self-loops, no repeats."""
+    return (
+        edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """(node, neighbour) for every edge in both directions."""
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
+    nbr = _both_ways(edges)
+    low = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _canonical(nbr.where(F.col("v") > F.col("u")).join(low, "u").select(
+        F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    linked = smaller.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _canonical(linked.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
 
 
-def connected_users(edges: DataFrame) -> DataFrame:
-    """(user_id, cluster) for an edge list (client_id, user_id) with no NULLs."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select("client_id", "user_id").distinct().checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("cluster", F.col("user_id")).checkpoint()
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for an edge list (a, b) of non-NULL node ids; component = smallest node id."""
+    current = cut_lineage(_canonical(edges))
     while True:
-        client_label = edges.join(labels, "user_id").groupBy("client_id").agg(F.min("cluster").alias("cluster"))
-        proposed = edges.join(client_label, "client_id").groupBy("user_id").agg(F.min("cluster").alias("_new"))
-        step = labels.join(proposed, "user_id", "left").select(
-            "user_id",
-            F.least(F.col("cluster"), F.coalesce(F.col("_new"), F.col("cluster"))).alias("cluster"),
-            (F.col("_new") < F.col("cluster")).alias("_moved"),
-        ).checkpoint()
-        moved = step.where(F.col("_moved")).limit(1).count()
-        labels = step.drop("_moved")
-        if moved == 0:
-            return labels
+        nxt = cut_lineage(_small_star(_large_star(current)))
+        added = nxt.join(current, ["a", "b"], "left_anti").limit(1).count()
+        removed = current.join(nxt, ["a", "b"], "left_anti").limit(1).count()
+        current = nxt
+        if added == 0 and removed == 0:
+            break
+    nodes = _both_ways(current)
+    return nodes.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))
 
 
 def identity_clusters(login_pairs: DataFrame) -> DataFrame:
     """One row per user id with its cluster label and the cluster's user and browser counts."""
-    edges = login_pairs.select("client_id", "user_id").where(
+    pairs = login_pairs.select("client_id", "user_id").where(
         F.col("client_id").isNotNull() & F.col("user_id").isNotNull()
+    ).distinct()
+    # Browser and user ids live in one node space; a prefix keeps them apart.
+    edges = pairs.select(
+        F.concat(F.lit("c:"), F.col("client_id")).alias("a"), F.concat(F.lit("u:"), F.col("user_id")).alias("b")
+    )
+    comp = components(edges)
+    users = comp.where(F.col("node").startswith("u:")).select(
+        F.substr(F.col("node"), F.lit(3)).alias("user_id"), "component"
+    )
+    clients = comp.where(F.col("node").startswith("c:")).groupBy("component").agg(
+        F.count(F.lit(1)).alias("clients")
+    )
+    per_cluster = users.groupBy("component").agg(
+        F.min("user_id").alias("cluster"), F.count(F.lit(1)).alias("users")
     )
-    labels = connected_users(edges)
-    users = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"))
-    clients = (
-        edges.join(labels, "user_id")
-        .groupBy("cluster")
-        .agg(F.count_distinct("client_id").alias("clients"))
+    return (
+        users.join(per_cluster, "component")
+        .join(clients, "component", "left")
+        .select("user_id", "cluster", "users", F.coalesce(F.col("clients"), F.lit(0)).alias("clients"))
     )
-    return labels.join(users, "cluster").join(clients, "cluster").select("user_id", "cluster", "users", "clients")

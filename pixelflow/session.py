@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job needs.  JSON payloads may repeat a key; the
 # browser's JSON.parse keeps the last value, so the variant parser must too.
@@ -50,3 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/pixelflow-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it read from there.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the files.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
