@@ -23,8 +23,9 @@ OUTPUT = T.StructType([
     T.StructField("ecommerce", T.StringType()),
 ])
 
-# Per browser: highest seq handled, the login in force, and the consent
-# decision of each page load seen so far (JSON object text).
+# Per browser: highest seq handled, the login in force, and per page load its
+# consent decision and the newest push time seen for it, in epoch seconds
+# (JSON object text: {"session_id": [decision, seconds]}).
 STATE = T.StructType([
     T.StructField("last_seq", T.LongType()), T.StructField("user_id", T.StringType()),
     T.StructField("user_email", T.StringType()), T.StructField("consents", T.StringType()),
@@ -37,7 +38,33 @@ def _missing(x) -> bool:
     return x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NA or x is pd.NaT
 
 
+def _seconds(ts) -> np.ndarray:
+    """Epoch seconds of a timestamp column; missing times become the smallest int64."""
+    return ts.to_numpy(dtype="datetime64[ns]").astype("datetime64[s]").astype(np.int64)
+
+
+def make_gate(page_load_ttl: int | None = None):
+    """The per-browser gate function, optionally forgetting idle page loads.
+
+    With ``page_load_ttl`` (seconds) set, a page load's consent decision is
+    dropped from the state once the browser has a push newer than the page
+    load's own newest push by more than that many seconds; a later push of
+    that page load is then treated as undecided.  Without it the decision of
+    every page load is kept for the life of the browser, which is exact but
+    lets the state grow with the browser's page loads.
+    """
+    def gate(key, frames, state: GroupState):
+        return _gate_browser(key, frames, state, page_load_ttl)
+
+    return gate
+
+
 def gate_browser(key, frames, state: GroupState):
+    """The gate that keeps every page load's decision (see ``make_gate``)."""
+    return _gate_browser(key, frames, state, None)
+
+
+def _gate_browser(key, frames, state: GroupState, page_load_ttl: int | None):
     """Apply consent and login rules to one browser's new pushes, in seq order.
 
     Pushes at or below the highest seq already handled are repeats and are
@@ -48,7 +75,7 @@ def gate_browser(key, frames, state: GroupState):
     (client_id,) = key
     if state.exists:
         last_seq, user_id, user_email, consents_text = state.get
-        consents = json.loads(consents_text)
+        consents = {k: (v if isinstance(v, list) else [v, None]) for k, v in json.loads(consents_text).items()}
     else:
         last_seq, user_id, user_email, consents = -1, None, None, {}
     frames = list(frames)
@@ -59,19 +86,30 @@ def gate_browser(key, frames, state: GroupState):
     first = np.ones(len(order), dtype=bool)
     first[1:] = seq[order][1:] != seq[order][:-1]
     rows = order[first & (seq[order] > last_seq)]
+    secs = _seconds(pdf["ts"])
+    no_time = np.iinfo(np.int64).min
     sent = []
     for i in rows:
         ev = col["event"][i]
+        page = col["session_id"][i]
+        known = consents.get(page)
+        if known is not None and secs[i] != no_time and (known[1] is None or secs[i] > known[1]):
+            known[1] = int(secs[i])
         if ev == "consent_update":
             if not _missing(col["consent_value"][i]):
-                consents[col["session_id"][i]] = bool(col["consent_value"][i])
+                consents[page] = [bool(col["consent_value"][i]), None if secs[i] == no_time else int(secs[i])]
         elif ev == "user_login":
             if not _missing(col["login_id"][i]):
                 user_id = col["login_id"][i]
                 email = col["login_email"][i]
                 user_email = None if _missing(email) else email
-        elif ev in ECOMMERCE_EVENTS and user_id is not None and consents.get(col["session_id"][i], False):
+        elif ev in ECOMMERCE_EVENTS and user_id is not None and known is not None and known[0]:
             sent.append((i, user_id))
+    if page_load_ttl is not None and len(rows):
+        timed = secs[rows][secs[rows] != no_time]
+        if len(timed):
+            horizon = int(timed.max()) - page_load_ttl
+            consents = {k: v for k, v in consents.items() if v[1] is None or v[1] >= horizon}
     if len(rows):
         state.update((int(seq[rows[-1]]), user_id, user_email, json.dumps(consents)))
     idx = np.array([i for i, _ in sent], dtype=int)
