@@ -2,32 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelflow import schemas
+from pixelflow.session import cut_lineage
 
 
 def read_export(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """A dimension export with a ``file_pos`` order column.
 
     Parquet and JSON Lines exports are read in parallel and must carry their
-    own ``file_pos``.  A single JSON array file (``.json`` whose first
-    character is '[') has no line structure, so it is read whole by one task
-    and numbered with ``posexplode``; keep such files small.
+    own ``file_pos``.  JSON array exports (``.json`` whose first character is
+    '[') are numbered here: ``file_pos`` is the record's position across the
+    files, file after file.
     """
     if location.endswith(".parquet") or not location.endswith(".json"):
         return spark.read.schema(schema).parquet(location)
-    head = spark.read.text(location, wholetext=True).select(F.ltrim(F.col("value")).alias("value"))
+    first = spark.read.text(location).where(F.trim(F.col("value")) != "").limit(1).collect()
+    if first and first[0]["value"].lstrip().startswith("["):
+        return _number_json_arrays(spark, location, schema)
+    return spark.read.schema(schema).json(location)
+
+
+def _number_json_arrays(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Reads JSON array files record by record and adds their position as ``file_pos``.
+
+    The multi-line reader streams each array's elements, so no file is held
+    as one string; an array file has no line structure to split on, so each
+    file is one task and a folder of files is read in parallel.  A record's
+    position inside its file comes from ``monotonically_increasing_id``
+    (records of a file are consecutive in its task).  The numbered rows are
+    checkpointed so the per-file first id and count provably describe the
+    same read; the per-file offsets form a table bounded by the file count
+    and are broadcast back.
+    """
     record = T.StructType([f for f in schema.fields if f.name != "file_pos"])
-    arrays = head.where(F.col("value").startswith("[")).select(
-        F.posexplode(F.from_json("value", T.ArrayType(record))).alias("file_pos", "r")
+    rows = cut_lineage(
+        spark.read.schema(record).option("multiLine", True).json(location)
+        .withColumn("_file", F.input_file_name())
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    offsets = files.select(
+        "_file", "_first",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return rows.join(F.broadcast(offsets), "_file").select(
+        *[F.col(f.name) for f in record.fields],
+        (F.col("_offset") + F.col("_id") - F.col("_first")).cast("bigint").alias("file_pos"),
     )
-    if arrays.limit(1).count() > 0:
-        return arrays.select(*[F.col(f"r.{f.name}").alias(f.name) for f in record.fields],
-                             F.col("file_pos").cast("bigint").alias("file_pos"))
-    return spark.read.schema(schema).json(location)
 
 
 def read_profiles(spark: SparkSession, location: str) -> DataFrame:
