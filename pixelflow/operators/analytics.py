@@ -230,7 +230,10 @@ def basket_pairs(enriched: DataFrame, min_together: int = 2) -> DataFrame:
 
     Pairs are formed inside each event row from its own item array (a
     payload's items), so no join or shuffle is needed to pair them; only the
-    pair counts are aggregated.
+    pair counts are aggregated, combined map-side first.  Each SKU is exploded
+    with the SKUs after it in the sorted basket, one generator after the
+    other, so a row never holds more than its basket at once: a basket of n
+    SKUs streams its n(n-1)/2 pairs instead of building them as one array.
     """
     v = P.parse(F.col("payload"))
     skus = F.array_sort(
@@ -243,20 +246,12 @@ def basket_pairs(enriched: DataFrame, min_together: int = 2) -> DataFrame:
         .select(skus.alias("skus"))
         .where(F.size("skus") > 0)
     )
-    n = F.size("skus")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.transform(
-                F.slice("skus", i + 1, F.greatest(n - i, F.lit(0))),
-                lambda b: F.struct(F.element_at("skus", i).alias("sku_a"), b.alias("sku_b")),
-            ),
-        )
-    )
     baskets_with_sku = baskets.select(F.count(F.lit(1))).scalar()
+    later = F.slice("skus", F.col("_i") + F.lit(2), F.size("skus") - F.col("_i") - F.lit(1))
     return (
-        baskets.select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.sku_a").alias("sku_a"), F.col("p.sku_b").alias("sku_b"))
+        baskets.select("skus", F.posexplode("skus").alias("_i", "sku_a"))
+        .select("sku_a", F.explode(later).alias("sku_b"))
+        .groupBy("sku_a", "sku_b")
         .agg(F.count(F.lit(1)).alias("together"))
         .where(F.col("together") >= min_together)
         .withColumn("support", (F.col("together") / baskets_with_sku).cast("double"))
