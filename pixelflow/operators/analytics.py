@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pixelflow.functions import payload as P
 from pixelflow.functions.identity import sanitize_id
 from pixelflow.operators.items import event_items
+from pixelflow.operators.joins import left_lookup
 
 ADD, CHECKOUT, PURCHASE, PAGE_VIEW = "add_to_cart", "checkout", "purchase", "page_view"
 
@@ -435,9 +436,9 @@ def events_with_contacts(enriched: DataFrame, contacts: DataFrame) -> DataFrame:
     split a very active user over several output partitions.
     """
     lookup = contacts.select("user_id", "phone", "salutation")
+    events = enriched.select("raw_event_id", "user_id", "event_type", "user_email")
     return (
-        enriched.select("raw_event_id", "user_id", "event_type", "user_email")
-        .join(lookup, "user_id", "left")
+        left_lookup(events, F.col("user_id"), lookup, "user_id", F.col("raw_event_id"))
         .select("raw_event_id", "user_id", "event_type", "user_email", "phone", "salutation")
         .orderBy(F.asc_nulls_first("user_id"), "raw_event_id")
     )
