@@ -63,12 +63,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows of about SLICE_BYTES of text, so working memory stays small."""
+def slices(batch: pa.RecordBatch, column: str = "text", rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of at most ``rows`` rows and about SLICE_BYTES of text, so working memory stays small."""
     _, offsets = text_buffers(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        end = min(end, start + rows)
         yield batch.slice(start, end - start)
         start = end
 
