@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, secrets, sharding
+from pixelflow.llm import bpe, language, secrets, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -20,6 +20,11 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _remainder(key: str, divisor: int) -> Column:
+    """Fold of a record: the CRC of its key as text, modulo ``divisor``.  A NULL key counts as empty."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
 def read_vocabulary(path: str | None = None) -> bytes:
     """A .tiktoken rank file; by default the multilingual one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
@@ -71,3 +76,28 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of those with a known one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder("doc_id", 4) == 2
+    profiles = language.learn_languages(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), profiles)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.coalesce(F.get("languages", F.lit(0))["lang"], F.lit(language.UNKNOWN)).alias("lang_pred"),
+        F.coalesce(F.get("languages", F.lit(0))["share"], F.lit(0.0)).alias("score"),
+        "languages",
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 5) == 0
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, into="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

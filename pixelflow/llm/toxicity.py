@@ -1,15 +1,15 @@
 """Toxicity by two Kneser-Ney language models.
 
-One model is learned from toxic documents and one from ordinary ones.  A
-word counts once for each document of the class that holds it.  Each count is
-discounted, and what was taken off is dealt out by a backoff that both classes
-share: as in Kneser-Ney smoothing, the number of different words that the
-word follows.  A rare word is thus judged alike by both models.  A table of
-word pairs would grow with the corpus and could not be sent to every task, so
-pairs are counted for the backoff only.
+One model is learned from toxic documents and one from ordinary ones.  Their
+expressions are runs of ``GRAM`` bytes with case, signs and digits folded, so
+an inflected or rare form shares most expressions with its common relatives.
+An expression counts once for each document of the class that holds it.  Each
+count is discounted, and what was taken off is dealt out by a backoff that
+both classes share: as in Kneser-Ney smoothing, the number of different bytes
+that the expression follows.  A rare expression is thus judged alike by both.
 
 A text is scored by its most toxic passage: the largest difference of the two
-log-likelihoods per word over all runs of ``PASSAGE`` words.
+log-likelihoods per expression over all runs of ``PASSAGE`` expressions.
 """
 
 from __future__ import annotations
@@ -23,28 +23,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelflow.llm.membership import bit_filter, may_hold
-from pixelflow.llm.words import fold_table, slices, word_hashes
+from pixelflow.llm.words import slices, text_buffers
 
-#: Words and the words before them are hashed into so many bits, which bounds the model at every corpus size.
-WORD_BITS = 20
-CONTEXT_BITS = 11
-#: Documents taken off each word's count in the smaller class; the larger class loses the same share of its mass.
-DISCOUNT = 2.0
-PASSAGE = 12
-_BINS = 400
-#: White space and ASCII signs separate words.
-_WORDS = fold_table(bytes(b for b in range(128) if not chr(b).isalnum()))
+GRAM = 6
+#: Expressions are hashed into so many bits, which bounds the model at every corpus size.
+BITS = 20
+#: Documents taken off each count in the smaller class; the larger class loses the same share of its mass.
+DISCOUNT = 4.0
+PASSAGE = 16
+_BINS = 1200
+_SPACE = 32
+_FOLD = np.full(256, _SPACE, np.uint64)
+_FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
+_FOLD[128:] = np.arange(128, 256)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each word hash, and the slope and offset that turn a passage's mean into a probability."""
+    """Log-likelihood ratio of each expression hash, and the slope and offset that turn a passage's mean into a probability."""
 
     ratio: np.ndarray
     slope: float
     offset: float
 
 
+def _expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the expression at each folded byte, the byte before it, and each row's range of expressions."""
+    data, offsets = text_buffers(column)
+    folded = _FOLD[data]
+    keep = folded != _SPACE  # a run of spaces counts as one
+    keep[1:] |= folded[:-1] != _SPACE
+    folded = folded[keep]
+    ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(keep)))[offsets]
+    count = max(len(folded) - GRAM + 1, 0)
+    code = np.zeros(count, np.uint64)
+    for i in range(GRAM):
+        code = code * np.uint64(257) + folded[i : i + count]
+    code = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64)
+    before = np.concatenate((np.full(1, _SPACE, np.uint64), folded))[:count]
+    return code, before, np.stack((ends[:-1], np.maximum(ends[:-1], ends[1:] - GRAM + 1)), 1)
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(key, text, toxic) of documents with a label.  A document labelled twice is toxic if one label says so."""
     labels = (
@@ -61,45 +80,36 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(labels.select("doc_id", "toxic"), "doc_id").select("key", "text", "toxic")
 
 
-def _count_words(labelled: DataFrame) -> np.ndarray:
-    """For each word hash: ordinary documents with it, toxic documents with it, and different words before it."""
+def _count_expressions(labelled: DataFrame) -> np.ndarray:
+    """For each expression hash: ordinary documents with it, toxic documents with it, and different bytes before it."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, before = np.zeros((2, 1 << BITS), np.int64), np.zeros(1 << BITS, np.int64)
         for batch in batches:
             for part in slices(batch):
-                words, first = word_hashes(part.column("text"), _WORDS)
-                before = np.concatenate((np.zeros(1, np.uint64), words))[: len(words)]
-                before[first[:-1][first[:-1] < len(words)]] = 0  # the start of a text is a context too
-                word = (words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-                code = word << CONTEXT_BITS | (before >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
-                row = np.repeat(np.arange(part.num_rows), np.diff(first))
-                once = np.zeros(len(code), np.int64)  # a word's first place in each document
-                once[np.unique(row << WORD_BITS | word, return_index=True)[1]] = 1
-                toxic = np.asarray(part.column("toxic").to_numpy() > 0)[row]
-                code, at = np.unique(code, return_inverse=True)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "code": code.astype(np.int32),
-                        "ordinary": np.bincount(at, once * ~toxic, len(code)).astype(np.int64),
-                        "toxic": np.bincount(at, once * toxic, len(code)).astype(np.int64),
-                    }
-                )
+                code, previous, ranges = _expressions(part.column("text"))
+                bit = np.left_shift(np.int64(1), (previous % np.uint64(63)).astype(np.int64))
+                for (start, end), toxic in zip(ranges, part.column("toxic").to_pylist(), strict=True):
+                    classes[int(toxic > 0), np.unique(code[start:end])] += 1
+                    np.bitwise_or.at(before, code[start:end], bit[start:end])
+        found = np.flatnonzero(before)
+        yield pa.RecordBatch.from_pydict(
+            {"code": found.astype(np.int32), "ordinary": classes[0, found], "toxic": classes[1, found], "before": before[found]}
+        )
 
     counts = (
-        labelled.mapInArrow(pairs, "code int, ordinary long, toxic long")
+        labelled.mapInArrow(count, "code int, ordinary long, toxic long, before long")
         .groupBy("code")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .groupBy(F.shiftright("code", CONTEXT_BITS).alias("word"))
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.count("*").alias("contexts"))
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("before")).alias("contexts"))
     )
-    table = np.zeros((3, 1 << WORD_BITS))
-    found = counts.toPandas()  # at most 2 ** WORD_BITS rows
-    table[:, found["word"]] = found[["ordinary", "toxic", "contexts"]].T
+    table = np.zeros((3, 1 << BITS))
+    found = counts.toPandas()  # at most 2 ** BITS rows
+    table[:, found["code"]] = found[["ordinary", "toxic", "contexts"]].T
     return table
 
 
 def log_ratio(counts: np.ndarray) -> np.ndarray:
-    """Log of each word's toxic over its ordinary probability, from the table of counts."""
+    """Log of each expression's toxic over its ordinary probability, from the table of counts."""
     *classes, contexts = counts
     shared = (contexts + 0.5) / (contexts + 0.5).sum()
     sizes = [max(c.sum(), 1.0) for c in classes]
@@ -112,14 +122,14 @@ def log_ratio(counts: np.ndarray) -> np.ndarray:
 
 
 def passage_scores(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
-    """Largest mean log ratio over the passages of each text; 0 for a text without words."""
-    words, first = word_hashes(column, _WORDS)
-    total = np.concatenate(([0.0], np.cumsum(ratio[words >> np.uint64(64 - WORD_BITS)], dtype=np.float64)))
+    """Largest mean log ratio over the passages of each text; 0 for a text too short to hold an expression."""
+    code, _, ranges = _expressions(column)
+    total = np.concatenate(([0.0], np.cumsum(ratio[code], dtype=np.float64)))
     out = np.zeros(len(column))
-    for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
-        if b > a:
-            n = min(PASSAGE, b - a)
-            out[i] = (total[a + n : b + 1] - total[a : b + 1 - n]).max() / n
+    for i, (start, end) in enumerate(ranges):
+        if end > start:
+            n = min(PASSAGE, end - start)
+            out[i] = (total[start + n : end + 1] - total[start : end + 1 - n]).max() / n
     return out
 
 
@@ -156,14 +166,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     labelled = _labelled(docs, labels)
     counted = F.pmod("key", F.lit(4)) != 0
-    ratio = log_ratio(_count_words(labelled.where(counted)))
+    ratio = log_ratio(_count_expressions(labelled.where(counted)))
     return ToxicityModel(ratio, *_calibrate(labelled.where(~counted), ratio))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with the column ``into``: the probability, 0 to 1, that the whole text is toxic.
 
-    A text that is NULL, empty or without words gets the probability of a text that tells nothing.
+    A text that is NULL, empty or too short to hold an expression gets the probability of a text that tells nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.drop(into).withColumn(into, F.lit(0.0)).schema
