@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, language, secrets, sharding, toxicity
+from pixelflow.llm import bpe, language, secrets, setjoin, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -101,3 +101,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, into="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and group of every document's set of 3-word shingles, linked from a Jaccard similarity of 0.9 on."""
+    return setjoin.group_near_duplicates(_table(spark, folder, "documents"))
