@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, language, secrets, setjoin, sharding, toxicity
+from pixelflow.llm import bpe, decontaminate, language, neighbours, secrets, setjoin, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -106,3 +106,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Size and group of every document's set of 3-word shingles, linked from a Jaccard similarity of 0.9 on."""
     return setjoin.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of ten or more words of a benchmark item, and those items."""
+    found = decontaminate.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _sha256(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))

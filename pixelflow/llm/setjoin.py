@@ -7,7 +7,7 @@ given keys so that linked sets always share one:
   subset as large as the overlap that the threshold asks for.
 * Large sets are entered into inverted lists.  A set is dealt into one part
   more than linked sets can differ in elements, so that one part is the same in both,
-  and each part has a list.  A part almost without elements is common among
+  and each part has a list.  A part without elements is common among
   strangers; its list is split by the parts of a second, independent deal.
 
 The boundary is the size from which on subsets would cost more than lists.
@@ -41,7 +41,7 @@ LIST_COST = 8
 BLOCK = 4096
 SKETCH_WORDS = 8
 _WORDS = fold_table(WHITESPACE)
-_GROWTH = 1.5
+_GROWTH = 1.3
 
 
 class JaccardKeys:
@@ -87,19 +87,18 @@ class JaccardKeys:
         def deal(seed: int) -> tuple[np.ndarray, np.ndarray]:
             drawn = mix(elements ^ np.uint64(seed))
             part = (drawn % np.uint64(parts)).astype(np.int64)
-            total, order = np.zeros(parts, np.uint64), np.argsort(part, kind="stable")
             held = np.bincount(part, minlength=parts)
-            if len(order):
-                sums = np.add.reduceat(drawn[order], np.concatenate(([0], np.cumsum(held)))[:-1].clip(max=len(order) - 1))
-                total = np.where(held > 0, sums, total).astype(np.uint64)
+            ends = np.concatenate(([0], np.cumsum(held)))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(drawn[np.argsort(part, kind="stable")], dtype=np.uint64)))
+            total = sums[ends[1:]] - sums[ends[:-1]]
             place = np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)
             return mix(total + mix(place)), held
 
         keys, held = deal(1)
-        if not (held < 2).any() or parts == 1:
+        if held.all():
             return keys
         again, _ = deal(2)
-        return np.concatenate((keys[held >= 2], *[mix(key ^ again) for key in keys[held < 2]]))
+        return np.concatenate((keys[held > 0], *[mix(key ^ again) for key in keys[held == 0]]))
 
 
 def _sketch(elements: np.ndarray) -> np.ndarray:
