@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CENTROIDS = 32
+CENTROIDS = 64
 #: The centroids are fitted to at most so many vectors; every vector is indexed.
 FIT_ROWS = 20_000
 #: Share of all vectors that the visited cells hold at least.
-PROBE = 0.25
+PROBE = 0.5
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 2_000
 

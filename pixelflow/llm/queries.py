@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, decontaminate, language, neighbours, secrets, setjoin, sharding, toxicity
+from pixelflow.llm import bpe, decontaminate, language, lines, neighbours, secrets, setjoin, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -125,3 +125,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document without lines that resemble an earlier one, and how many were taken out."""
+    return lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"), removed="n_removed")
