@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, decontaminate, language, lines, neighbours, secrets, setjoin, sharding, toxicity
+from pixelflow.llm import bpe, decontaminate, language, lines, neighbours, passages, secrets, setjoin, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -130,3 +130,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every document without lines that resemble an earlier one, and how many were taken out."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"), removed="n_removed")
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one, exactly or nearly."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

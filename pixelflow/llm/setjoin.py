@@ -5,10 +5,10 @@ given keys so that linked sets always share one:
 
 * Small sets enumerate their subsets of fixed size.  Linked sets have a common
   subset as large as the overlap that the threshold asks for.
-* Large sets are entered into inverted lists.  A set is dealt into one part
-  more than linked sets can differ in elements, so that one part is the same in both,
-  and each part has a list.  A part without elements is common among
-  strangers; its list is split by the parts of a second, independent deal.
+* Large sets are entered into inverted lists.  A set is dealt into more
+  parts than linked sets can differ in elements, so that some parts are the
+  same in both, and each part with elements has a list.  Should as many parts
+  be empty, the empty ones get lists too, split by a second, independent deal.
 
 The boundary is the size from which on subsets would cost more than lists.
 
@@ -53,7 +53,7 @@ class JaccardKeys:
         while self.bounds[-1] < 1 << 40:
             self.bounds.append(max(self.bounds[-1] + 1, int(self.bounds[-1] * _GROWTH)))
         self.boundary = 1
-        while self._subsets(self.boundary + 1) <= LIST_COST * self._parts(self.boundary + 1):
+        while self._subsets(self.boundary + 1) <= LIST_COST * self._parts(self.boundary + 1)[0]:
             self.boundary += 1
 
     def _overlap(self, size: int) -> int:
@@ -66,10 +66,12 @@ class JaccardKeys:
     def _subsets(self, size: int) -> int:
         return sum(comb(size, c) for c in self._subset_sizes(size))
 
-    def _parts(self, size: int) -> int:
-        """Parts for the class of pairs whose smaller set has ``size``."""
+    def _parts(self, size: int) -> tuple[int, int]:
+        """Parts for the class of pairs whose smaller set has ``size``, and how many of them are the same in linked sets at least."""
         top = self.bounds[int(np.searchsorted(self.bounds, size, "right"))] - 1
-        return top * (100 - self.percent) // self.percent + 1
+        differ = top * (100 - self.percent) // self.percent
+        same = 1 + differ * (100 - self.percent) // 80
+        return differ + same, same
 
     def of(self, elements: np.ndarray) -> np.ndarray:
         """Keys of a set given as distinct, sorted 64-bit hashes."""
@@ -80,10 +82,10 @@ class JaccardKeys:
                 keys.append(mix(mix(elements)[chosen].sum(1, dtype=np.uint64) + np.uint64(c)))
         if size * 100 > self.boundary * self.percent:  # it may link with a set beyond the boundary
             smallest = -(-size * self.percent // 100)
-            keys += [self._lists(elements, parts) for parts in sorted({self._parts(smallest), self._parts(size)})]
+            keys += [self._lists(elements, *parts) for parts in sorted({self._parts(smallest), self._parts(size)})]
         return np.unique(np.concatenate(keys))
 
-    def _lists(self, elements: np.ndarray, parts: int) -> np.ndarray:
+    def _lists(self, elements: np.ndarray, parts: int, same: int) -> np.ndarray:
         def deal(seed: int) -> tuple[np.ndarray, np.ndarray]:
             drawn = mix(elements ^ np.uint64(seed))
             part = (drawn % np.uint64(parts)).astype(np.int64)
@@ -95,8 +97,8 @@ class JaccardKeys:
             return mix(total + mix(place)), held
 
         keys, held = deal(1)
-        if held.all():
-            return keys
+        if (held == 0).sum() < same:  # then one of the parts that are the same has elements
+            return keys[held > 0]
         again, _ = deal(2)
         return np.concatenate((keys[held > 0], *[mix(key ^ again) for key in keys[held == 0]]))
 
