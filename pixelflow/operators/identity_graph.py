@@ -53,15 +53,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash: equal for equal edge sets, one small aggregate instead of two anti-joins."""
+    h = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftrightunsigned(h, 32))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for an edge list (a, b) of non-NULL node ids; component = smallest node id."""
     current = cut_lineage(_canonical(edges))
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        added = nxt.join(current, ["a", "b"], "left_anti").limit(1).count()
-        removed = current.join(nxt, ["a", "b"], "left_anti").limit(1).count()
-        current = nxt
-        if added == 0 and removed == 0:
+    seen = _fingerprint(current)
+    while seen[0]:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
     nodes = _both_ways(current)
     return nodes.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))
