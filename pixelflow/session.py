@@ -65,21 +65,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """``df`` dealt round-robin over the cluster's cores when it has fewer partitions.
-
-    A table held in one small file is read by one task; before costly per-row
-    work (URL decoding, strict JSON validation, payload parsing) its rows are
-    spread so every core takes a share.  A scan that already has at least as
-    many partitions as there are cores, as a large table always does, is
-    returned unchanged, so no shuffle is added at scale.  Streaming inputs are
-    returned unchanged too.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -181,5 +181,8 @@ class Store:
         return meta
 
     def next_batch(self, table: str) -> int:
+        """Takes the next free batch number: its folder is made at once, so that the next writer gets another one."""
         numbers = _numbers(self.spark, self.path(table), "batch")
-        return (numbers[-1] + 1) if numbers else 1
+        number = (numbers[-1] + 1) if numbers else 1
+        fs.mkdirs(self.spark, f"{self.path(table)}/batch={number}")
+        return number
