@@ -262,21 +262,21 @@ def basket_pairs(enriched: DataFrame, min_together: int = 2) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 
-def _abandoned_rows(enriched: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Checkout rows with a session that no purchase row shares (NULL sessions set aside)."""
-    checkouts = enriched.where((F.col("event_type") == CHECKOUT) & F.col("session_id").isNotNull()).select(
-        "session_id", *cols
-    )
-    purchased = (
-        enriched.where((F.col("event_type") == PURCHASE) & F.col("session_id").isNotNull())
-        .select("session_id")
-        .distinct()
-    )
-    return checkouts.join(purchased, "session_id", "left_anti")
+def _without_purchase(checkouts: DataFrame, enriched: DataFrame) -> DataFrame:
+    """``checkouts`` whose session no purchase shares; a NULL session is shared with nothing."""
+    purchased = enriched.where((F.col("event_type") == PURCHASE) & F.col("session_id").isNotNull())
+    return checkouts.join(purchased.select("session_id").distinct(), "session_id", "left_anti")
 
 
-def _email_label() -> F.Column:
-    return F.coalesce(F.col("user_email"), F.lit("unknown")).alias("email")
+def _abandoned_sessions(enriched: DataFrame) -> DataFrame:
+    """Different (email, session_id) of checkouts without a purchase.
+
+    Repeats go before the join, so a session behind many checkouts is one row
+    per email there, and a skewed one can still be split.
+    """
+    email = F.coalesce(F.col("user_email"), F.lit("unknown")).alias("email")
+    checkouts = enriched.where(F.col("event_type") == CHECKOUT).select(email, "session_id").distinct()
+    return _without_purchase(checkouts, enriched).select("email", "session_id")
 
 
 def abandoned_checkouts(enriched: DataFrame) -> DataFrame:
@@ -284,25 +284,23 @@ def abandoned_checkouts(enriched: DataFrame) -> DataFrame:
 
     With no purchases at all every checkout qualifies (NULL session included);
     a single purchase with a NULL session empties the answer.  The two counts
-    come from one global aggregate (a single row); the anti-join itself never
-    broadcasts unmeasured data.
+    are scalar subqueries; the anti-join itself never broadcasts unmeasured data.
     """
     purchases = enriched.where(F.col("event_type") == PURCHASE)
-    stats = purchases.agg(F.count(F.lit(1)).alias("n"), F.count("session_id").alias("with_session")).first()
-    n, with_session = F.lit(stats["n"]), F.lit(stats["with_session"])
-    no_purchase = enriched.where((F.col("event_type") == CHECKOUT) & (n == 0)).select(_email_label(), "session_id")
-    by_session = _abandoned_rows(enriched, ["user_email"]).where(n == with_session).select(_email_label(), "session_id")
-    return no_purchase.unionByName(by_session).distinct()
+    n = purchases.agg(F.count(F.lit(1))).scalar()
+    with_session = purchases.agg(F.count("session_id")).scalar()
+    return _abandoned_sessions(enriched).where((n == 0) | ((n == with_session) & F.col("session_id").isNotNull()))
 
 
 def abandoned_checkouts_ignoring_nulls(enriched: DataFrame) -> DataFrame:
     """Checkouts whose (non-NULL) session no purchase shares; NULL sessions set aside."""
-    return _abandoned_rows(enriched, ["user_email"]).select(_email_label(), "session_id").distinct()
+    return _abandoned_sessions(enriched.where(F.col("session_id").isNotNull()))
 
 
 def abandoned_checkouts_by_tier(enriched: DataFrame) -> DataFrame:
     """Abandoned checkout sessions, users and rows per loyalty tier and country."""
-    rows = _abandoned_rows(enriched, ["loyalty_status", "country", "user_id"])
+    checkouts = enriched.where((F.col("event_type") == CHECKOUT) & F.col("session_id").isNotNull())
+    rows = _without_purchase(checkouts.select("session_id", "loyalty_status", "country", "user_id"), enriched)
     return rows.groupBy("loyalty_status", "country").agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"),

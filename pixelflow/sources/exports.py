@@ -11,27 +11,31 @@ from pixelflow.session import cut_lineage
 
 
 def read_export(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """A dimension export with a ``file_pos`` order column.
+    """A dimension export with a ``file_pos`` order column, from a file or a folder of files.
 
     Parquet and JSON Lines exports are read in parallel and must carry their
-    own ``file_pos``.  JSON array exports (``.json`` whose first character is
-    '[') are numbered here: ``file_pos`` is the record's position across the
-    files, file after file.
+    own ``file_pos``; a JSON line without one fails the read.  JSON array
+    exports (the first character is '[') are numbered here: ``file_pos`` is
+    the record's position across the files, file after file.
     """
-    if location.endswith(".parquet") or not location.endswith(".json"):
+    if not location.endswith((".parquet", ".json")):
+        file = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).select("path").first()
+        if file is None or file.path.endswith(".parquet"):
+            return spark.read.schema(schema).parquet(location)
+    elif location.endswith(".parquet"):
         return spark.read.schema(schema).parquet(location)
     first = spark.read.text(location).where(F.trim(F.col("value")) != "").limit(1).collect()
     if first and first[0]["value"].lstrip().startswith("["):
         return _number_json_arrays(spark, location, schema)
-    return spark.read.schema(schema).json(location)
+    missing = F.raise_error(F.lit("a record of a JSON Lines export has no file_pos")).cast("bigint")
+    return spark.read.schema(schema).json(location).withColumn("file_pos", F.coalesce("file_pos", missing))
 
 
 def _number_json_arrays(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Reads JSON array files record by record and adds their position as ``file_pos``.
+    """Reads JSON array files and adds the position of each record as ``file_pos``.
 
-    The multi-line reader streams each array's elements, so no file is held
-    as one string; an array file has no line structure to split on, so each
-    file is one task and a folder of files is read in parallel.  A record's
+    An array file has no line structure to split on, so each file is one task
+    that must fit it in memory; a folder of files is read in parallel.  A record's
     position inside its file comes from ``monotonically_increasing_id``
     (records of a file are consecutive in its task).  The numbered rows are
     checkpointed so the per-file first id and count provably describe the

@@ -7,6 +7,7 @@ to Python workers by value.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -23,102 +24,42 @@ OUTPUT = T.StructType([
     T.StructField("ecommerce", T.StringType()),
 ])
 
-# Per browser: highest seq handled, the login in force, and per page load its
-# consent decision and the newest push time seen for it, in epoch seconds
-# (JSON object text: {"session_id": [decision, seconds]}).
-STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("user_email", T.StringType()), T.StructField("consents", T.StringType()),
-])
+# Per browser, every consent decision as [session_id, seq, decision] and every
+# login as [seq, user id], each a JSON array in seq order.
+STATE = T.StructType([T.StructField("consents", T.StringType()), T.StructField("logins", T.StringType())])
 
 _COLUMNS = [f.name for f in OUTPUT.fields]
 
 
-def _missing(x) -> bool:
-    return x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NA or x is pd.NaT
-
-
-def _seconds(ts) -> np.ndarray:
-    """Epoch seconds of a timestamp column; missing times become the smallest int64."""
-    return ts.to_numpy(dtype="datetime64[ns]").astype("datetime64[s]").astype(np.int64)
-
-
-def make_gate(page_load_ttl: int | None = None):
-    """The per-browser gate function, optionally forgetting idle page loads.
-
-    With ``page_load_ttl`` (seconds) set, a page load's consent decision is
-    dropped from the state once the browser has a push newer than the page
-    load's own newest push by more than that many seconds; a later push of
-    that page load is then treated as undecided.  Without it the decision of
-    every page load is kept for the life of the browser, which is exact but
-    lets the state grow with the browser's page loads.
-    """
-    def gate(key, frames, state: GroupState):
-        return _gate_browser(key, frames, state, page_load_ttl)
-
-    return gate
+def _as_of(history: list, seq: int):
+    """The value of the latest [seq, value] at or before ``seq``; None before the first."""
+    at = bisect_right(history, seq, key=lambda entry: entry[0])
+    return history[at - 1][1] if at else None
 
 
 def gate_browser(key, frames, state: GroupState):
-    """The gate that keeps every page load's decision (see ``make_gate``)."""
-    return _gate_browser(key, frames, state, None)
-
-
-def _gate_browser(key, frames, state: GroupState, page_load_ttl: int | None):
-    """Apply consent and login rules to one browser's new pushes, in seq order.
+    """One browser's new ecommerce pushes that may be sent, by the decisions and logins known so far.
 
-    Pushes at or below the highest seq already handled are repeats and are
-    skipped, so a row exported twice is emitted at most once.  Groups are a
-    browser's pushes within one micro-batch, usually a handful of rows, so a
-    plain pass over numpy columns beats per-group pandas operations.
+    A push is judged as of its own place in the log, so one that arrives late
+    isn't lost and doesn't borrow a later decision.  Pushes come in without repeats.
     """
-    (client_id,) = key
-    if state.exists:
-        last_seq, user_id, user_email, consents_text = state.get
-        consents = {k: (v if isinstance(v, list) else [v, None]) for k, v in json.loads(consents_text).items()}
-    else:
-        last_seq, user_id, user_email, consents = -1, None, None, {}
-    frames = list(frames)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    col = {c: pdf[c].to_numpy(dtype=object) for c in pdf.columns if c != "seq"}
-    seq = pdf["seq"].to_numpy()
-    order = np.argsort(seq, kind="stable")
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = seq[order][1:] != seq[order][:-1]
-    rows = order[first & (seq[order] > last_seq)]
-    secs = _seconds(pdf["ts"])
-    no_time = np.iinfo(np.int64).min
-    sent = []
-    for i in rows:
-        ev = col["event"][i]
-        page = col["session_id"][i]
-        known = consents.get(page)
-        if known is not None and secs[i] != no_time and (known[1] is None or secs[i] > known[1]):
-            known[1] = int(secs[i])
-        if ev == "consent_update":
-            if not _missing(col["consent_value"][i]):
-                consents[page] = [bool(col["consent_value"][i]), None if secs[i] == no_time else int(secs[i])]
-        elif ev == "user_login":
-            if not _missing(col["login_id"][i]):
-                user_id = col["login_id"][i]
-                email = col["login_email"][i]
-                user_email = None if _missing(email) else email
-        elif ev in ECOMMERCE_EVENTS and user_id is not None and known is not None and known[0]:
-            sent.append((i, user_id))
-    if page_load_ttl is not None and len(rows):
-        timed = secs[rows][secs[rows] != no_time]
-        if len(timed):
-            horizon = int(timed.max()) - page_load_ttl
-            consents = {k: v for k, v in consents.items() if v[1] is None or v[1] >= horizon}
-    if len(rows):
-        state.update((int(seq[rows[-1]]), user_id, user_email, json.dumps(consents)))
-    idx = np.array([i for i, _ in sent], dtype=int)
-    yield pd.DataFrame({
-        "seq": seq[idx],
-        "client_id": [client_id] * len(idx),
-        "session_id": col["session_id"][idx],
-        "ts": pdf["ts"].to_numpy()[idx],
-        "event": col["event"][idx],
-        "user_id": [u for _, u in sent],
-        "ecommerce": col["ecommerce"][idx],
-    }, columns=_COLUMNS)
+    consents, logins = map(json.loads, state.get) if state.exists else ([], [])
+    pushes = pd.concat(frames, ignore_index=True)
+    decisions = pushes[(pushes["event"] == "consent_update") & pushes["consent_value"].notna()]
+    named = pushes[(pushes["event"] == "user_login") & pushes["login_id"].notna()]
+    if len(decisions) or len(named):
+        pages = decisions["session_id"].astype(object).where(decisions["session_id"].notna(), None)
+        consents += [[page, int(seq), bool(value)] for page, seq, value in zip(pages, decisions["seq"], decisions["consent_value"])]
+        logins += [[int(seq), user] for seq, user in zip(named["seq"], named["login_id"])]
+        consents.sort(key=lambda entry: entry[1])
+        logins.sort(key=lambda entry: entry[0])
+        state.update((json.dumps(consents), json.dumps(logins)))
+    by_page: dict = {}
+    for page, seq, value in consents:
+        by_page.setdefault(page, []).append((seq, value))
+    asked = pushes[pushes["event"].isin(ECOMMERCE_EVENTS)].sort_values("seq")
+    pages = asked["session_id"].astype(object).where(asked["session_id"].notna(), None)
+    allowed = [bool(_as_of(by_page.get(page, []), seq)) for page, seq in zip(pages, asked["seq"])]
+    users = pd.Series([_as_of(logins, seq) for seq in asked["seq"]], index=asked.index, dtype=object)
+    sent = asked.assign(client_id=key[0], user_id=users)
+    yield sent[np.array(allowed, dtype=bool) & users.notna().to_numpy()][_COLUMNS]

@@ -4,8 +4,10 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pixelflow.operators.enrich import dedupe_profiles
-from pixelflow.sources.exports import read_contacts, read_profiles
+from pixelflow.sources.exports import read_contacts, read_export, read_profiles
 
 # Made-up CRM records for the test: a repeated id, NULL and missing fields,
 # non-ASCII text and a record spread over several lines.
@@ -66,3 +68,21 @@ def test_json_lines_export_keeps_its_own_positions(spark):
         out.write("\n".join(json.dumps(r) for r in records) + "\n")
     got = read_contacts(spark, path)
     assert sorted(tuple(r) for r in got.collect()) == [("u1", " Mr ", "+49 1", 7), ("u2", None, None, 3)]
+
+
+def test_a_folder_of_json_exports_is_read_and_lines_need_a_position(spark, tmp_path):
+    lines, arrays, unnumbered = (tmp_path / name for name in ("lines", "arrays", "unnumbered"))
+    for folder in (lines, arrays, unnumbered):
+        folder.mkdir()
+    (lines / "a.json").write_text('{"file_pos": 1, "id": "u1"}\n')
+    (lines / "b.json").write_text('{"file_pos": 2, "id": "u2"}\n')
+    (arrays / "a.json").write_text('[{"id": "u1"}, {"id": "u2"}]')
+    (arrays / "b.json").write_text('[{"id": "u3"}]')
+    (unnumbered / "a.json").write_text('{"id": "u1"}\n')
+    schema = "id string, file_pos bigint"
+    kinds = spark.createDataFrame([], schema).schema
+    assert {tuple(r) for r in read_export(spark, str(lines), kinds).select("file_pos", "id").collect()} == {(1, "u1"), (2, "u2")}
+    numbered = read_export(spark, str(arrays), kinds).orderBy("file_pos").collect()
+    assert [r.id for r in numbered] == ["u1", "u2", "u3"]
+    with pytest.raises(Exception, match="no file_pos"):
+        read_export(spark, str(unnumbered), kinds).collect()

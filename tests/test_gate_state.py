@@ -1,7 +1,5 @@
 """The per-browser gate function on hand-made pushes, without a stream."""
 
-import json
-
 import pandas as pd
 
 from pixelflow.streaming import gate_state
@@ -37,10 +35,9 @@ def run(gate, state, rows):
     return out[0]
 
 
-def test_gate_sends_only_consented_logged_in_pushes_and_skips_repeats():
+def test_gate_sends_only_consented_logged_in_pushes():
     state = FakeState()
-    gate = gate_state.make_gate()
-    first = run(gate, state, [
+    first = run(gate_state.gate_browser, state, [
         ("b1", "p1", 1, "2024-01-01 10:00:00", "consent_update", True, None, None, None),
         ("b1", "p1", 2, "2024-01-01 10:00:01", "purchase", None, None, None, '{"v": 1}'),
         ("b1", "p1", 3, "2024-01-01 10:00:02", "user_login", None, "u1", None, None),
@@ -49,47 +46,24 @@ def test_gate_sends_only_consented_logged_in_pushes_and_skips_repeats():
     ])
     assert first["seq"].tolist() == [4]
     assert first["user_id"].tolist() == ["u1"]
-    # A repeat of seq 4 and an older seq are skipped; a new push of p1 still goes out.
-    second = run(gate, state, [
-        ("b1", "p1", 4, "2024-01-01 10:00:03", "purchase", None, None, None, '{"v": 2}'),
+    second = run(gate_state.gate_browser, state, [
         ("b1", "p1", 6, "2024-01-02 10:00:00", "add_to_cart", None, None, None, '{"v": 4}'),
     ])
     assert second["seq"].tolist() == [6]
 
 
-def test_state_written_before_expiry_is_still_read():
+def test_late_push_is_judged_as_of_its_own_place():
     state = FakeState()
-    # An older state layout: page load mapped to the bare decision.
-    state.update((1, "u1", None, json.dumps({"p1": True})))
-    out = run(gate_state.make_gate(), state, [
-        ("b1", "p1", 2, "2024-01-01 10:00:00", "purchase", None, None, None, "{}"),
+    run(gate_state.gate_browser, state, [
+        ("b1", None, 1, "2024-01-01 10:00:00", "consent_update", True, None, None, None),
+        ("b1", None, 3, "2024-01-01 10:00:02", "user_login", None, "u1", None, None),
+        ("b1", None, 6, "2024-01-01 10:00:05", "consent_update", False, None, None, None),
+        ("b1", None, 7, "2024-01-01 10:00:06", "user_login", None, "u2", None, None),
+        ("b1", None, 9, "2024-01-01 10:00:08", "purchase", None, None, None, "{}"),
+    ])
+    late = run(gate_state.gate_browser, state, [
+        ("b1", None, 8, "2024-01-01 10:00:07", "purchase", None, None, None, "{}"),
+        ("b1", None, 5, None, "purchase", None, None, None, "{}"),
+        ("b1", None, 2, "2024-01-01 10:00:01", "purchase", None, None, None, "{}"),
     ])
-    assert out["seq"].tolist() == [2]
-
-
-def test_page_load_ttl_forgets_idle_page_loads_only():
-    ttl = 3600
-    exact, bounded = FakeState(), FakeState()
-    batch1 = [
-        ("b1", "old", 1, "2024-01-01 00:00:00", "consent_update", True, None, None, None),
-        ("b1", "old", 2, "2024-01-01 00:00:01", "user_login", None, "u1", "a@x", None),
-        ("b1", "live", 3, "2024-01-01 00:00:02", "consent_update", True, None, None, None),
-    ]
-    batch2 = [
-        ("b1", "live", 4, "2024-01-01 01:30:00", "purchase", None, None, None, "{}"),
-    ]
-    batch3 = [
-        ("b1", "old", 5, "2024-01-01 03:00:00", "purchase", None, None, None, "{}"),
-        ("b1", "live", 6, "2024-01-01 03:00:01", "purchase", None, None, None, "{}"),
-    ]
-    for rows in (batch1, batch2):
-        run(gate_state.make_gate(), exact, rows)
-        run(gate_state.make_gate(ttl), bounded, rows)
-    assert set(json.loads(exact.get[3])) == {"old", "live"}
-    # "old" was idle for 90 minutes when batch 2 arrived; "live" was just used.
-    assert set(json.loads(bounded.get[3])) == {"live"}
-    assert run(gate_state.make_gate(), exact, batch3)["seq"].tolist() == [5, 6]
-    # Without expiry the old page load stays consented; with it, it is undecided.
-    assert run(gate_state.make_gate(ttl), bounded, batch3)["seq"].tolist() == [6]
-    # The login survives expiry of page loads.
-    assert bounded.get[1] == "u1"
+    assert late[["seq", "user_id"]].values.tolist() == [[5, "u1"]]
