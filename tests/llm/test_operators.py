@@ -114,3 +114,12 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
     both = keys.select(sharding.rendezvous_shard(keys.id, [1.0] * 5).alias("a"), sharding.rendezvous_shard(keys.id, [1.0] * 6).alias("b")).collect()
     assert all(r.a == r.b or r.b == 5 for r in both)
     assert len({r.a for r in both}) == 5
+
+
+def test_every_passage_between_unequal_changes_is_found():
+    same = [np.arange(i * 1000, i * 1000 + 50) for i in range(3)]
+    x = np.concatenate((same[0], np.arange(5000, 5006), same[1], np.arange(6000, 6006), same[2]))
+    y = np.concatenate((same[0], np.arange(7000, 7020), same[1], np.arange(8000, 8020), same[2]))
+    assert sorted(passages.common_passages(x, y, 46)) == [(0, 50, 0, 50, 1.0), (56, 106, 70, 120, 1.0), (112, 162, 140, 190, 1.0)]
+    assert list(passages.common_passages(x[:40], y, 46)) == []
+    assert list(passages.common_passages(x[:0], y, 46)) == []
