@@ -361,6 +361,37 @@ def cart_to_purchase_time(enriched: DataFrame) -> DataFrame:
     )
 
 
+def session_attribution(enriched: DataFrame) -> DataFrame:
+    """First and last page view (touch) of a user before each of their purchases.
+
+    Views without a session aren't touches; a purchase without any keeps its
+    row.  Each user's events are cut into hours, and only one summary row per
+    hour is carried along the user, so a busy account is spread over many tasks.
+    """
+    touch = F.when(
+        (F.col("event_type") == "page_view") & F.col("session_id").isNotNull(),
+        F.struct("created_at", "raw_event_id", "session_id"),
+    )
+    hour = F.date_diff(F.to_date("created_at"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("created_at")
+    rows = enriched.where(F.col("event_type").isin("page_view", PURCHASE) & F.col("user_id").isNotNull()).select(
+        "user_id", F.coalesce(hour, F.lit(-(1 << 30))).alias("hour"), "created_at", "raw_event_id", "event_type", touch.alias("touch")
+    )
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("user_id", "hour").agg(F.min("touch").alias("first"), F.max("touch").alias("last"))
+    before = hours.select("user_id", "hour", F.min("first").over(earlier).alias("first"), F.max("last").over(earlier).alias("last"))
+    so_far = (
+        Window.partitionBy("user_id", "hour").orderBy("created_at", "raw_event_id").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    within = rows.withColumn("_first", F.min("touch").over(so_far)).withColumn("_last", F.max("touch").over(so_far))
+    purchases = within.where(F.col("event_type") == PURCHASE).join(before, ["user_id", "hour"])
+    first, last = F.coalesce("first", "_first"), F.coalesce("_last", "last")
+    return purchases.select(
+        "raw_event_id", "user_id", F.col("created_at").alias("purchased_at"),
+        first["session_id"].alias("first_session_id"), first["created_at"].alias("first_touch_at"),
+        last["session_id"].alias("last_session_id"), last["created_at"].alias("last_touch_at"),
+    )
+
+
 def checkout_funnel_by_day(enriched: DataFrame) -> DataFrame:
     """Sessions per first-seen day and how many reached cart, checkout and purchase."""
     et = F.col("event_type")

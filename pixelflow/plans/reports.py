@@ -392,3 +392,7 @@ def checkout_step_dropoff(spark, folder):
 
 def collector_retry_share(spark, folder):
     return G.collector_repeats(hit_log(spark, folder))
+
+
+def session_attribution(spark, folder):
+    return A.session_attribution(enriched_history(spark, folder))
