@@ -63,4 +63,5 @@ def test_no_unpartitioned_window_over_events(spark, folder, name):
     for line in plan.splitlines():
         if "Window [" in line and "windowspecdefinition(" in line:
             spec = line.split("windowspecdefinition(", 1)[1]
-            assert not spec.startswith(("_part", "specifiedwindowframe")), line
+            # Without a partition key, the first entry is the sort order or the frame.
+            assert not re.match(r"specifiedwindowframe|[^,]* (ASC|DESC) NULLS", spec), line
