@@ -74,6 +74,11 @@ def item_windows(items: DataFrame, n: int) -> DataFrame:
     return windows.select(F.size("words").alias("n"), "words", "items")
 
 
+def _identity(docs: DataFrame) -> tuple[Column, Column]:
+    """The id and a hash of the text of each row: together they tell texts of one id, or of none, apart."""
+    return F.coalesce(docs["doc_id"], F.lit(-1)), F.xxhash64(docs["text"])
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """(doc_id, n_words, n_hit, items) of each row of ``docs``.
 
@@ -83,6 +88,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     the text.  A NULL text has no words.  An item without an id marks words
     but isn't listed.
     """
+    return _contamination(docs, items, n).drop("_key", "_text")
+
+
+def _contamination(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """What find_contamination returns, with _key and _text of each row."""
+    key, text = _identity(docs)
+    docs = docs.select("doc_id", "text", key.alias("_key"), text.alias("_text"))
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "contamination")
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
@@ -93,24 +105,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     lengths = sorted(r.n for r in windows.select("n").distinct().collect())  # at most n values
     if not lengths:
         nothing = F.array().cast("array<string>").alias("items")
-        return docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), nothing)
+        n_words = F.size(words_of(F.col("text"))).cast("long").alias("n_words")
+        return docs.select("_key", "_text", "doc_id", n_words, F.lit(0).cast("long").alias("n_hit"), nothing)
     first = [_fingerprint(windows.where(F.col("n") == k), k, "prints").select(F.get("prints", F.lit(0)).alias("fingerprint")) for k in lengths]
     wanted = _small(reduce(DataFrame.unionByName, first).distinct())
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("_key"), "text")
-    prints = docs.select("_key", words_of(F.col("text")).alias("words"))
+    prints = docs.select("_key", "_text", words_of(F.col("text")).alias("words"))
     for k in lengths:
         prints = _fingerprint(prints, k, f"prints{k}")
     every = F.array_distinct(F.concat(F.array().cast("array<long>"), *[f"prints{k}" for k in lengths]))
     matched = keep(
-        prints.select("_key", F.explode(every).alias("fingerprint"))
+        prints.select("_key", "_text", F.explode(every).alias("fingerprint"))
         .join(wanted, "fingerprint")
-        .groupBy("_key")
+        .groupBy("_key", "_text")
         .agg(F.collect_set("fingerprint").alias("matched")),
         "matched",
     )
 
     # Second reading: every text's words are counted, and windows near a match are kept to be compared as a whole.
-    near = docs.join(_small(matched), "_key", "left").withColumn("_words", words_of(F.col("text")))
+    near = docs.join(_small(matched), ["_key", "_text"], "left").withColumn("_words", words_of(F.col("text")))
     near = near.withColumn("words", F.when(F.col("matched").isNotNull(), F.col("_words")))
     for k in lengths:
         near = _fingerprint(near, k, f"prints{k}")
@@ -125,7 +137,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     none = F.array().cast("array<struct<start:int,window:array<string>>>")
     read = keep(
         near.select(
-            "doc_id", "_key", F.xxhash64("text").alias("_text"), F.size("_words").cast("long").alias("n_words"), F.concat(none, *map(close, lengths)).alias("near")
+            "doc_id", "_key", "_text", F.size("_words").cast("long").alias("n_words"), F.concat(none, *map(close, lengths)).alias("near")
         ),
         "read",
     )
@@ -140,11 +152,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
         .select("_key", "_text", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     )
     return read.join(hits, ["_key", "_text"], "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "_key", "_text", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """The rows of ``docs`` without any window of an item, with the same columns."""
-    hit = find_contamination(docs, items, n).where("n_hit > 0").select(F.coalesce("doc_id", F.lit(-1)).alias("_key")).distinct()
-    return docs.withColumn("_key", F.coalesce("doc_id", F.lit(-1))).join(hit, "_key", "left_anti").select(docs.columns)
+    hit = _contamination(docs, items, n).where("n_hit > 0").select("_key", "_text").distinct()
+    key, text = _identity(docs)
+    return docs.join(hit, (key == hit["_key"]) & (text == hit["_text"]), "left_anti")

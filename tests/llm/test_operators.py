@@ -73,6 +73,14 @@ def test_contamination_counts_words_inside_item_windows(spark):
     assert decontaminate.drop_contaminated(table(spark, rows), items).count() == 3
 
 
+def test_clean_rows_stay_beside_a_contaminated_one_of_the_same_or_no_id(spark):
+    item = " ".join(prose(50, 14))
+    clean = [(None, " ".join(prose(51, 30)), "x"), (None, None, "x"), (1, " ".join(prose(52, 30)), "x")]
+    rows = [*clean, (None, f"before {item}", "x"), (1, f"{item} after", "x")]
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.drop_contaminated(table(spark, rows), items).collect()} == set(clean)
+
+
 def test_first_of_similar_lines_stays(spark):
     line = " ".join(prose(60, 20))
     rows = [(1, f"{line}\n\nown words of one", "x"), (2, f"entirely other text\n{line}!", None), (3, None, None), (4, "", None)]
