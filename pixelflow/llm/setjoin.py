@@ -116,7 +116,7 @@ def _sets(part: pa.RecordBatch, n: int) -> Iterator[np.ndarray]:
 
 
 def _enter(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, node, size, sketch, keys) of each document.  Equal sets have the same node, a 64-bit hash; empty sets have none."""
+    """(doc_id, row, node, size, sketch, keys) of each document.  Equal sets have the same node, a 64-bit hash; empty sets have none."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = JaccardKeys(percent)
@@ -127,6 +127,7 @@ def _enter(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column("doc_id"),
+                        "row": part.column("row"),
                         "node": pa.array([_node(x) for x in found], pa.int64()),
                         "size": pa.array(map(len, found), pa.int64()),
                         "sketch": pa.array([_sketch(x).tobytes() for x in found], pa.binary()),
@@ -134,7 +135,7 @@ def _enter(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     }
                 )
 
-    return docs.mapInArrow(enter, "doc_id long, node long, size long, sketch binary, keys array<long>")
+    return docs.mapInArrow(enter, "doc_id long, row long, node long, size long, sketch binary, keys array<long>")
 
 
 def _node(elements: np.ndarray) -> int | None:
@@ -282,6 +283,14 @@ def _links(docs: DataFrame, entries: DataFrame, n: int, percent: int) -> DataFra
     return components(links.unionByName(more)).select("node", F.col("component").alias("group"))
 
 
+def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of ``docs`` (doc_id, row, text), and (node, group) of every node that links with another."""
+    folder = new_run_dir(docs.sparkSession, "sets")
+    _enter(docs, n, percent).write.parquet(folder)
+    entries = docs.sparkSession.read.parquet(folder)
+    return entries, _links(docs, entries, n, percent)
+
+
 def group_near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of ``docs``.
 
@@ -292,11 +301,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, text:
     empty or without words has an empty set and links with nothing.  Sets are
     told apart by 64-bit hashes of runs and of whole sets.
     """
-    docs = docs.select("doc_id", F.col(text).alias("text"))
-    folder = new_run_dir(docs.sparkSession, "sets")
-    _enter(docs, n, percent).write.parquet(folder)
-    entries = docs.sparkSession.read.parquet(folder)
-    groups = _links(docs, entries, n, percent)
+    entries, groups = _grouped(docs.select("doc_id", F.lit(None).cast("long").alias("row"), F.col(text).alias("text")), n, percent)
     nodes = entries.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low")).join(groups, "node", "left")
     nodes = nodes.select("node", "low", F.coalesce("group", "node").alias("group"))
     smallest = nodes.groupBy("group").agg(F.min("low").alias("component_id"))
@@ -307,10 +312,19 @@ def group_near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, text:
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
-    """``docs`` without the near duplicates: of each group the row with the smallest doc_id stays.
+    """``docs`` without the near duplicates: of each group exactly one row stays, that with the smallest doc_id.
 
-    Rows without words or without doc_id stay.  Of repeated rows of one doc_id in a group, one stays.
+    Rows equal in doc_id and text are one document, and other texts of a
+    doc_id are judged on their own.  A row without doc_id stays only if its
+    group has none with one.  Rows without words are in no group; they stay,
+    but repeated ones of a doc_id are one.
     """
-    groups = group_near_duplicates(docs, n, percent).where("doc_id <> component_id and n_shingles > 0")
-    kept = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    return kept
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    entries, groups = _grouped(docs.select("doc_id", row.alias("row"), "text"), n, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    nodes = entries.where("node is not null").groupBy("node").agg(first).join(groups, "node", "left")
+    kept = nodes.groupBy(F.coalesce("group", "node")).agg(F.min("first").alias("first")).select("first.row")
+    kept = kept.unionByName(entries.where("node is null and doc_id is not null").select("row").distinct())
+    one = docs.select(F.struct(docs.columns).alias("doc"), row.alias("row")).join(kept, "row", "left_semi").dropDuplicates(["row"])
+    nameless = docs["doc_id"].isNull() & ~F.coalesce(docs["text"], F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return one.select("doc.*").unionByName(docs.where(nameless))

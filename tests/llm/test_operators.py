@@ -58,6 +58,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {(i, len(sets[i]), label[i]) for i in sets}
 
 
+def test_exactly_one_row_of_each_group_stays(spark):
+    base, other, third = (" ".join(prose(seed, 60)) for seed in (40, 41, 42))
+    rows = [(1, base, "x"), (1, base, "x"), (2, f"{base} more", "x"), (2, other, "x"), (None, base, "x"), (None, third, "x"), (None, third, "x")]
+    empty = [(3, "", "x"), (3, "", "x"), (4, None, "x"), (None, None, "x"), (None, None, "x")]
+    got = sorted(map(repr, map(tuple, setjoin.keep_one_of_each_group(table(spark, rows + empty)).collect())))
+    assert got == sorted(map(repr, [rows[0], rows[3], rows[5], *empty[1:]]))
+
+
 def test_contamination_counts_words_inside_item_windows(spark):
     item, short = prose(50, 14), ["zebra", "quilt"]
     rows = [
