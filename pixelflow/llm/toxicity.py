@@ -4,8 +4,8 @@ One model is learned from toxic documents and one from ordinary ones.  Their
 expressions are runs of ``GRAM`` bytes with case, signs and digits folded, so
 an inflected or rare form shares most expressions with its common relatives.
 An expression counts once for each document of the class that holds it.  Each
-count is discounted, and what was taken off is dealt out by a backoff that
-both classes share: as in Kneser-Ney smoothing, the number of different bytes
+count is discounted by less than one document, estimated for each class, and
+what was taken off is dealt out by a backoff that both classes share: as in Kneser-Ney smoothing, the number of different bytes
 that the expression follows.  A rare expression is thus judged alike by both.
 
 A text is scored by its most toxic passage: the largest difference of the two
@@ -28,8 +28,6 @@ from pixelflow.llm.words import slices, text_buffers
 GRAM = 6
 #: Expressions are hashed into so many bits, which bounds the model at every corpus size.
 BITS = 20
-#: Documents taken off each count in the smaller class; the larger class loses the same share of its mass.
-DISCOUNT = 4.0
 PASSAGE = 16
 _BINS = 1200
 _SPACE = 32
@@ -108,12 +106,18 @@ def _count_expressions(labelled: DataFrame) -> np.ndarray:
     return table
 
 
+def discount(counts: np.ndarray) -> float:
+    """Kneser-Ney discount, below 1, from how many expressions of a class were seen once and twice."""
+    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return once / (once + 2 * max(twice, 1))
+
+
 def log_ratio(counts: np.ndarray) -> np.ndarray:
     """Log of each expression's toxic over its ordinary probability, from the table of counts."""
     *classes, contexts = counts
     shared = (contexts + 0.5) / (contexts + 0.5).sum()
     sizes = [max(c.sum(), 1.0) for c in classes]
-    discounts = [DISCOUNT * size / min(sizes) for size in sizes]
+    discounts = [discount(c) for c in classes]
     taken = np.mean([np.minimum(c, d).sum() / n for c, d, n in zip(classes, discounts, sizes, strict=True)])
     ordinary, toxic = (
         np.maximum(c - d, 0) / n + max(taken, 1e-3) * shared for c, d, n in zip(classes, discounts, sizes, strict=True)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from pixelflow.llm import bpe, decontaminate, lines, neighbours, passages, setjoin, sharding
+from pixelflow.llm import bpe, decontaminate, lines, neighbours, passages, setjoin, sharding, toxicity
 from pixelflow.llm.queries import read_vocabulary
 
 WORDS = [a + b for a in "bcdfgklmnprst" for b in ("ado", "iru", "ota", "ema", "ulo")]
@@ -139,3 +139,12 @@ def test_every_passage_between_unequal_changes_is_found():
     assert sorted(passages.common_passages(x, y, 46)) == [(0, 50, 0, 50, 1.0), (56, 106, 70, 120, 1.0), (112, 162, 140, 190, 1.0)]
     assert list(passages.common_passages(x[:40], y, 46)) == []
     assert list(passages.common_passages(x[:0], y, 46)) == []
+
+
+def test_expressions_of_few_toxic_documents_count_as_toxic():
+    draw = np.random.default_rng(2)
+    ordinary, toxic = draw.geometric(0.3, 5000) - 1, draw.geometric(0.6, 5000) - 1
+    ordinary[:4], toxic[:4] = 0, (1, 2, 3, 4)
+    ratio = toxicity.log_ratio(np.stack((ordinary, toxic, np.ones(5000))).astype(float))
+    assert 0 < ratio[0] < ratio[1] < ratio[2] < ratio[3]
+    assert 0 < toxicity.discount(toxic) < 1
