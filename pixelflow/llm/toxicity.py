@@ -9,7 +9,9 @@ what was taken off is dealt out by a backoff that both classes share: as in Knes
 that the expression follows.  A rare expression is thus judged alike by both.
 
 A text is scored by its most toxic passage: the largest difference of the two
-log-likelihoods per expression over all runs of ``PASSAGE`` expressions.
+log-likelihoods per expression over all runs of ``PASSAGE`` expressions.  The
+more passages a text has, the higher the largest is by chance alone, so the
+curve from score to probability also takes their number into account.
 """
 
 from __future__ import annotations
@@ -38,11 +40,17 @@ _FOLD[128:] = np.arange(128, 256)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each expression hash, and the slope and offset that turn a passage's mean into a probability."""
+    """Log-likelihood ratio of each expression hash, and the curve that turns a text's largest mean and number of passages into a probability."""
 
     ratio: np.ndarray
-    slope: float
-    offset: float
+    curve: np.ndarray
+
+    def probability(self, scores: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(_design(scores, np.log2(passages)) @ self.curve, -30, 30)))
+
+
+def _design(scores: np.ndarray, doublings: np.ndarray) -> np.ndarray:
+    return np.stack((scores, -doublings, np.ones(len(scores))), 1)
 
 
 def _expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +133,8 @@ def log_ratio(counts: np.ndarray) -> np.ndarray:
     return np.log(toxic / ordinary).astype(np.float32)
 
 
-def passage_scores(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
-    """Largest mean log ratio over the passages of each text; 0 for a text too short to hold an expression."""
+def passage_scores(column: pa.Array, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Largest mean log ratio over the passages of each text, and their number; 0 and 1 for a text too short to hold an expression."""
     code, _, ranges = _expressions(column)
     total = np.concatenate(([0.0], np.cumsum(ratio[code], dtype=np.float64)))
     out = np.zeros(len(column))
@@ -134,32 +142,43 @@ def passage_scores(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
         if end > start:
             n = min(PASSAGE, end - start)
             out[i] = (total[start + n : end + 1] - total[start : end + 1 - n]).max() / n
-    return out
+    return out, np.maximum(ranges[:, 1] - ranges[:, 0] - PASSAGE + 1, 1)
 
 
-def _calibrate(held: DataFrame, ratio: np.ndarray) -> tuple[float, float]:
-    """Logistic curve over the passage scores of labelled texts, fitted to a histogram of fixed size."""
+def _calibrate(held: DataFrame, ratio: np.ndarray) -> np.ndarray:
+    """Logistic curve over the passage scores and passage numbers of labelled texts, fitted to a histogram of bounded size."""
     shared = held.sparkSession.sparkContext.broadcast(ratio)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                place = np.clip(np.round(passage_scores(part.column("text"), shared.value) * 100), -_BINS, _BINS)
-                yield pa.RecordBatch.from_pydict({"at": place.astype(np.int32), "toxic": part.column("toxic").cast(pa.int32())})
+                scores, passages = passage_scores(part.column("text"), shared.value)
+                place, doublings = np.clip(np.round(scores * 100), -_BINS, _BINS), np.round(np.log2(passages))
+                yield pa.RecordBatch.from_pydict(
+                    {"at": place.astype(np.int32), "doublings": doublings.astype(np.int32), "toxic": part.column("toxic").cast(pa.int32())}
+                )
 
-    bins = held.mapInArrow(score, "at int, toxic int").groupBy("at").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
+    bins = held.mapInArrow(score, "at int, doublings int, toxic int").groupBy("at", "doublings").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
     # Two weak pseudo-observations keep the curve finite and rising when the classes are separable or missing.
-    x = np.concatenate((bins["at"] / 100, [-2.0, 2.0]))
+    usual = np.average(bins["doublings"], weights=bins["n"]) if len(bins) else 0.0
+    design = _design(np.concatenate((bins["at"] / 100, [-2.0, 2.0])), np.concatenate((bins["doublings"], [usual, usual])))
     n, y = np.concatenate((bins["n"], [1.0, 1.0])), np.concatenate((bins["toxic"], [0.0, 1.0]))
-    weights = np.zeros(2)
-    design = np.stack((x, np.ones_like(x)), 1)
+    weights = _fit(design, n, y)
+    if weights[1] < 0:  # length alone must not make a text toxic
+        weights = np.insert(_fit(design[:, [0, 2]], n, y), 1, 0.0)
+    return weights
+
+
+def _fit(design: np.ndarray, n: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression of ``y`` toxic among ``n`` texts by Newton's method."""
+    weights = np.zeros(design.shape[1])
     for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         slope = design.T @ (y - n * p) - 0.01 * weights
-        curve = (design * (n * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        curve = (design * (n * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -171,7 +190,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled = _labelled(docs, labels)
     counted = F.pmod("key", F.lit(4)) != 0
     ratio = log_ratio(_count_expressions(labelled.where(counted)))
-    return ToxicityModel(ratio, *_calibrate(labelled.where(~counted), ratio))
+    return ToxicityModel(ratio, _calibrate(labelled.where(~counted), ratio))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -186,8 +205,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
         m = shared.value
         for batch in batches:
             for part in slices(batch, text):
-                x = m.slope * passage_scores(part.column(text), m.ratio) + m.offset
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))], names=[*part.schema.names, into])
+                found = m.probability(*passage_scores(part.column(text), m.ratio))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], names=[*part.schema.names, into])
 
     return docs.drop(into).mapInArrow(score, schema)
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelflow.llm import bpe, decontaminate, lines, neighbours, passages, setjoin, sharding, toxicity
@@ -148,3 +149,14 @@ def test_expressions_of_few_toxic_documents_count_as_toxic():
     ratio = toxicity.log_ratio(np.stack((ordinary, toxic, np.ones(5000))).astype(float))
     assert 0 < ratio[0] < ratio[1] < ratio[2] < ratio[3]
     assert 0 < toxicity.discount(toxic) < 1
+
+
+def test_long_clean_text_is_not_toxic_for_its_length(spark):
+    draw = np.random.default_rng(3)
+    ratio = draw.normal(0, 1, 1 << toxicity.BITS).astype(np.float32)
+    marked = "z" * 40  # stands for a toxic passage
+    ratio[toxicity._expressions(pa.array([marked]))[0]] = 1.1
+    texts = [(" ".join(prose(i, 40)) + (marked if i % 2 else ""), i % 2) for i in range(60)] + [(" ".join(prose(i, 6000)), 0) for i in range(60, 90)]
+    curve = toxicity._calibrate(spark.createDataFrame(texts, "text string, toxic int"), ratio)
+    found = toxicity.ToxicityModel(ratio, curve).probability(*toxicity.passage_scores(pa.array([t for t, _ in texts]), ratio))
+    assert [int(p >= 0.5) for p in found] == [toxic for _, toxic in texts]
