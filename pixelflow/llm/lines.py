@@ -2,8 +2,10 @@
 
 Lines are compared by their shingles of five characters.  MinHash signatures
 are cut into bands, and lines with an equal band are candidates.  Each is
-compared exactly with its band's first and last line by hash, so that a common
-line costs as many comparisons as it has variants, never their square.
+compared exactly with its band's first and last line by hash, which joins most
+variants of a common line at the cost of one comparison each.  Bands whose
+other lines still belong to several components are scanned with bit sketches
+that never reject a similar pair, and what these let pass is compared exactly.
 Similar lines are joined into components, and of each component the first line
 of the corpus stays.
 """
@@ -18,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelflow.llm.membership import bit_filter, may_hold
+from pixelflow.llm.setjoin import scan_lists, sketch
 from pixelflow.llm.words import mix, slices, span_hashes, text_buffers
 from pixelflow.operators.identity_graph import components
 from pixelflow.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 10, 4  # finds 99.5 % of the pairs at a similarity of 0.8
-SIMILARITY = 0.8
+PERCENT = 80
+SIMILARITY = PERCENT / 100
 _NONE = np.uint64(1 << 32)
 
 
@@ -113,8 +117,29 @@ def similarity(a: str, b: str) -> float:
     return len(x & y) / len(x | y)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+def _sketches(texts: DataFrame) -> DataFrame:
+    """(node, size, sketch) of the shingle set of each line in ``texts``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for content in batch.column("content").to_pylist():
+                chars = np.frombuffer(content.encode("utf-32-le"), np.uint32)
+                starts = np.arange(max(1, len(chars) - SHINGLE + 1))
+                found.append(np.unique(span_hashes(chars, starts, np.minimum(starts + SHINGLE, len(chars)))))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "node": batch.column("line"),
+                    "size": pa.array(map(len, found), pa.int64()),
+                    "sketch": pa.array([sketch(x).tobytes() for x in found], pa.binary()),
+                }
+            )
+
+    return texts.select("line", "content").mapInArrow(read, "node long, size long, sketch binary")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of lines that are similar, compared by their content in ``texts``."""
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a").join(
         texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"
     )
@@ -153,10 +178,29 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", removed: str | None
         for batch in batches:
             yield batch.filter(pa.array(may_hold(held.value, batch.column("band").to_numpy())))
 
-    near = banded.mapInArrow(thin, banded.schema).distinct().join(shared, "band")
+    near = keep(banded.mapInArrow(thin, banded.schema).distinct().join(shared, "band"), "near")
     pairs = near.select("line", F.explode(F.array("low", "high")).alias("other")).where("line <> other")
     pairs = keep(pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "pairs")
-    groups = components(_similar(pairs, texts)).select(F.col("node").alias("line"), "component")
+    contents = keep(_texts(texts, near.select("line").distinct()), "contents")
+    links = keep(_similar(pairs, contents), "links")
+    groups = components(links)
+
+    # What lies between a band's first and last line has not been compared with each other yet: first a forest that connects it, then the rest.
+    between = near.where("line <> low and line <> high").select(F.col("band").alias("key"), F.col("line").alias("node"))
+    for name, forest in (("forest", True), ("rest", False)):
+        placed = between.join(groups.select("node", F.col("component").alias("group")), "node", "left").withColumn("group", F.coalesce("group", "node"))
+        several = placed.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+        placed = keep(placed.join(several, "key", "left_semi"), f"{name}-open")
+        if placed.isEmpty():
+            break
+        known = _sketches(contents.join(placed.select(F.col("node").alias("line")).distinct(), "line", "left_semi"))
+        fresh = keep(scan_lists(placed.join(known, "node"), PERCENT, forest).join(pairs, ["a", "b"], "left_anti"), f"{name}-pairs")
+        more = keep(_similar(fresh, contents), f"{name}-links")
+        pairs = pairs.unionByName(fresh)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
+    groups = groups.select(F.col("node").alias("line"), "component")
 
     place = F.struct("doc_id", "key", "at")
     first = found.groupBy("line").agg(F.min(place).alias("first")).join(groups, "line", "left")

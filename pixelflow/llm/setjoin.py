@@ -103,7 +103,7 @@ class JaccardKeys:
         return np.concatenate((keys[held > 0], *[mix(key ^ again) for key in keys[held == 0]]))
 
 
-def _sketch(elements: np.ndarray) -> np.ndarray:
+def sketch(elements: np.ndarray) -> np.ndarray:
     """Parity of the elements in each of 64 * SKETCH_WORDS cells: sets differ in at least as many elements as bits."""
     cells = np.bincount((mix(elements ^ np.uint64(3)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(cells.astype(np.uint8))
@@ -130,7 +130,7 @@ def _enter(docs: DataFrame, n: int, percent: int) -> DataFrame:
                         "row": part.column("row"),
                         "node": pa.array([_node(x) for x in found], pa.int64()),
                         "size": pa.array(map(len, found), pa.int64()),
-                        "sketch": pa.array([_sketch(x).tobytes() for x in found], pa.binary()),
+                        "sketch": pa.array([sketch(x).tobytes() for x in found], pa.binary()),
                         "keys": pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys)),
                     }
                 )
@@ -155,7 +155,7 @@ def _lists(entries: DataFrame) -> DataFrame:
     return keys.mapInArrow(thin, keys.schema).distinct()
 
 
-def _scan(lists: DataFrame, percent: int, forest: bool) -> DataFrame:
+def scan_lists(lists: DataFrame, percent: int, forest: bool) -> DataFrame:
     """Pairs (a, b) of nodes from one list and of different groups that may link, or for each long list a forest of them.
 
     ``lists`` has key, node, size, sketch and group.
@@ -269,14 +269,14 @@ def _links(docs: DataFrame, entries: DataFrame, n: int, percent: int) -> DataFra
 
     lists = keep(_lists(entries), "lists")
     nodes = entries.where("node is not null").dropDuplicates(["node"]).select("node", "size", "sketch")
-    first = keep(_scan(lists.join(nodes, "node").withColumn("group", F.col("node")), percent, forest=True), "first")
+    first = keep(scan_lists(lists.join(nodes, "node").withColumn("group", F.col("node")), percent, forest=True), "first")
     links = keep(_verify(first, entries, docs, n, percent), "links")
     groups = components(links).select("node", F.col("component").alias("group"))
     # Some links of a forest may have failed: compare whatever is left between different groups.
     placed = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_lists = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     placed = placed.join(open_lists.select("key"), "key", "left_semi").join(nodes, "node")
-    second = keep(_scan(placed, percent, forest=False).join(first, ["a", "b"], "left_anti"), "second")
+    second = keep(scan_lists(placed, percent, forest=False).join(first, ["a", "b"], "left_anti"), "second")
     more = keep(_verify(second, entries, docs, n, percent), "more")
     if more.isEmpty():
         return groups

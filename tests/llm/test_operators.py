@@ -160,3 +160,21 @@ def test_long_clean_text_is_not_toxic_for_its_length(spark):
     curve = toxicity._calibrate(spark.createDataFrame(texts, "text string, toxic int"), ratio)
     found = toxicity.ToxicityModel(ratio, curve).probability(*toxicity.passage_scores(pa.array([t for t, _ in texts]), ratio))
     assert [int(p >= 0.5) for p in found] == [toxic for _, toxic in texts]
+
+
+def test_similar_lines_are_found_among_many_variants_of_a_template(spark):
+    draw, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyz"
+    template, rows = draw.choices(letters, k=200), []
+    for family in range(400):
+        own = list(template)
+        own[20:48] = draw.choices(letters, k=28)
+        other = list(own)
+        other[100:112] = draw.choices(letters, k=12)
+        rows += [(2 * family, "".join(own), None), (2 * family + 1, "".join(other), None)]
+    assert lines.similarity(rows[0][1], rows[1][1]) > 0.84 > 0.8 > lines.similarity(rows[0][1], rows[2][1])
+    left = {r.doc_id for r in lines.drop_repeated_lines(table(spark, rows), removed="n").where("n = 0").collect()}
+    chars, starts, ends, _ = lines._characters(pa.array([t for _, t, _ in rows]))
+    bands = lines._bands(chars, starts, ends, np.arange(len(rows), dtype=np.uint64))
+    apart = {i for i in range(1, 800, 2) if not (bands[i] == bands[i - 1]).any()}  # pairs that no band brings together
+    assert len(apart) <= 2
+    assert left == set(range(0, 800, 2)) | apart
