@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm import bpe, decontaminate, language, lines, neighbours, passages, secrets, setjoin, sharding, toxicity
+from pixelflow.llm import bpe, decontaminate, language, lines, neighbours, passages, records, secrets, setjoin, sharding, toxicity
+from pixelflow.session import new_run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +33,12 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
+def read_tokenizer(path: str | None = None) -> str:
+    """A tokenizer's JSON file; by default the byte-level one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 24 equal shards by document id, with the shard each would have among 25."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -135,3 +143,12 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one, exactly or nearly."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the binary records written for all of them."""
+    location = new_run_dir(spark, "token-records")
+    records.write_records(_table(spark, folder, "documents"), read_tokenizer(), location)
+    return records.read_records(spark, location).select(
+        "doc_id", "start", F.shiftright(F.octet_length("tokens"), 2).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
