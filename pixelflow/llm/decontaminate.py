@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from pixelflow.session import new_run_dir
 
-#: ASCII letters and all characters beyond ASCII make up words.
+#: ASCII letters and digits and all characters beyond ASCII make up words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Fingerprints of the benchmark up to this many rows (16 bytes each) are sent to every task; more are joined by shuffle.
 BROADCAST_ROWS = 500_000
-_END = (1 << 31) - 1
+#: More values than any text has; slice() adds it to its start, so the sum must fit an int.
+_END = 1 << 30
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
