@@ -4,7 +4,8 @@ Documents are sorted by id over all tasks, encoded, and written one record
 each, in the TFRecord framing: the payload's length (8 bytes), its checksum,
 the payload, and the payload's checksum, all little-endian.  Checksums are
 CRC-32C, rotated and offset ("masked") so that a record inside a record can't
-pass for one.  The payload is the document's token ids, 4 bytes each.
+pass for one.  The payload is the document's token ids, 2 bytes each if the
+vocabulary allows it, else 4.
 
 The index is a Parquet table with the place of every record, so that readers
 can fetch records in any order.  A record file counts only if the index names
@@ -13,6 +14,7 @@ it: what a failed or repeated task left behind is never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +22,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,15 +30,13 @@ from tokenizers import Tokenizer
 
 from pixelflow.llm.words import slices
 
-#: How byte-level tokenizers split a text before they merge bytes.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+#: White space with what follows it, or alone at the end.  Byte-level tokenizers never merge across such pieces.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Pieces whose ids an encoder remembers at most.
 KNOWN_PIECES = 1 << 19
 HEAD, TAIL = 12, 4
-_SCHEMA = "doc_id long, part int, file string, offset long, length long, first_token long"
+_POLYNOMIAL = 0x82F63B78  # of CRC-32C, lowest bit last
+_SCHEMA = "doc_id long, part int, file string, offset long, length long, first_token long, tokens long"
 
 
 class Encoder:
@@ -49,19 +48,20 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        #: Bytes of an id: two if all ids fit.
+        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, 4 bytes each."""
-        pieces = list(map(self._split, texts))
+        """Ids of each text, ``width`` bytes each."""
+        pieces = list(map(PIECES.findall, texts))
         wanted = set().union(*pieces)
         if len(self._known) + len(wanted) > KNOWN_PIECES:
             self._known.clear()
         if new := list(wanted - self._known.keys()):
             found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.append(np.flatnonzero(np.diff(found.word_ids)) + 1, len(found.ids)) * 4
+            ids = np.array(found.ids, f"<u{self.width}").tobytes()
+            ends = np.append(np.flatnonzero(np.diff(found.word_ids)) + 1, len(found.ids)) * self.width
             start = 0
             for piece, end in zip(new, ends.tolist(), strict=True):
                 self._known[piece] = ids[start:end]
@@ -87,24 +87,31 @@ def _zeros(doublings: int) -> np.ndarray:
         return _advance(half, half)
     table = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
     for _ in range(32):
-        table = table >> np.uint32(1) ^ (table & np.uint32(1)) * np.uint32(0x82F63B78)
+        table = table >> np.uint32(1) ^ (table & np.uint32(1)) * np.uint32(_POLYNOMIAL)
     return table
 
 
+def _before_all() -> bytes:
+    """Four bytes that turn a checksum of zero into all ones, with which CRC-32C begins."""
+    crc = 0xFFFFFFFF
+    for _ in range(32):
+        crc = (crc ^ _POLYNOMIAL) << 1 | 1 if crc >> 31 else crc << 1
+    return crc.to_bytes(4, "little")
+
+
 def masked_checksums(payloads: list[bytes]) -> np.ndarray:
-    """Masked CRC-32C of each payload; each has a multiple of 4 bytes, and at least 4.
+    """Masked CRC-32C of each payload.
 
     Payloads of similar length are lined up at their ends, as leading zeros
     don't change a checksum, and halves are joined until one value is left.
     """
-    sizes = np.array([len(p) // 4 for p in payloads])
+    start = _before_all()
+    sizes = np.array([len(p) // 4 + 2 for p in payloads])
     doublings, out = np.ceil(np.log2(sizes)).astype(int), np.zeros(len(payloads), np.uint32)
     for k in np.unique(doublings):
         rows = np.flatnonzero(doublings == k)
-        crc = np.zeros((len(rows), 1 << k), np.uint32)
-        for row, i in zip(crc, rows, strict=True):
-            row[-sizes[i] :] = np.frombuffer(payloads[i], "<u4")
-            row[-sizes[i]] ^= np.uint32(0xFFFFFFFF)
+        lined_up = b"".join((start + payloads[i]).rjust(4 << k, b"\0") for i in rows)
+        crc = np.frombuffer(lined_up, "<u4").reshape(len(rows), -1)
         for level in range(k):
             crc = _advance(crc[:, ::2], _zeros(level)) ^ crc[:, 1::2]
         out[rows] = ~_advance(crc[:, 0], _zeros(0))
@@ -121,7 +128,7 @@ def frame(payloads: list[bytes]) -> list[bytes]:
 def unframe(records: list[bytes]) -> list[bytes]:
     """The payload of each record; a damaged record is an error."""
     payloads = [r[HEAD:-TAIL] for r in records]
-    if any(len(p) < 4 or len(p) % 4 for p in payloads) or frame(payloads) != records:
+    if frame(payloads) != records:
         raise ValueError("a record is damaged: its length or checksum is wrong")
     return payloads
 
@@ -139,10 +146,10 @@ def write_records(docs: DataFrame, tokenizer: str, location: str, end_id: int =
     record.  Other columns are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
+        end = end_id.to_bytes(encoder.width, "little")
         system, folder = _place(f"{location}/records")
         system.create_dir(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tfrecord"
@@ -153,7 +160,7 @@ def write_records(docs: DataFrame, tokenizer: str, location: str, end_id: int =
                     payloads = [ids + end for ids in encoder.encode([t or "" for t in rows.column("text").to_pylist()])]
                     records = frame(payloads)
                     file.write(b"".join(records))
-                    lengths, counts = np.array([*map(len, records)]), np.array([len(p) // 4 for p in payloads])
+                    lengths, counts = np.array([*map(len, records)]), np.array([len(p) // encoder.width for p in payloads])
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": rows.column("doc_id"),
@@ -162,6 +169,7 @@ def write_records(docs: DataFrame, tokenizer: str, location: str, end_id: int =
                             "offset": offset + np.cumsum(lengths) - lengths,
                             "length": lengths,
                             "first_token": tokens + np.cumsum(counts) - counts,
+                            "tokens": counts,
                         }
                     )
                     offset, tokens = offset + int(lengths.sum()), tokens + int(counts.sum())
@@ -172,12 +180,12 @@ def write_records(docs: DataFrame, tokenizer: str, location: str, end_id: int =
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """(doc_id, start, part, file, offset, length) of each record; ``start`` counts the token ids of all records before it."""
+    """(doc_id, start, tokens, part, file, offset, length) of each record; ``tokens`` counts its ids, ``start`` counts the token ids of all records before it."""
     index = spark.read.schema(_SCHEMA).parquet(f"{location}/index")
-    held = index.groupBy("part").agg(F.sum(F.shiftright(F.col("length") - (HEAD + TAIL), 2)).alias("tokens"))
+    held = index.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")  # one row for each record file
     starts = held.select("part", before.alias("before"))
-    return index.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("first_token")).alias("start"), "part", "file", "offset", "length")
+    return index.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("first_token")).alias("start"), "tokens", "part", "file", "offset", "length")
 
 
 def read_records(spark: SparkSession, location: str, shuffle_seed: int | None = None) -> DataFrame:
@@ -202,6 +210,8 @@ def read_records(spark: SparkSession, location: str, shuffle_seed: int | None =
                         for _, offset, length, row in wanted:
                             file.seek(offset)
                             records[row] = file.read(length)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("start"), pa.array(unframe(records), pa.binary())], names=["doc_id", "start", "tokens"])
+                counts = rows.column("tokens").to_pylist()
+                tokens = [np.frombuffer(p, f"<u{len(p) // n}").astype("<u4").tobytes() for p, n in zip(unframe(records), counts, strict=True)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("start"), pa.array(tokens, pa.binary())], names=["doc_id", "start", "tokens"])
 
     return index.mapInArrow(read, "doc_id long, start long, tokens binary")

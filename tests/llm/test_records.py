@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from pixelflow.llm import records
 from pixelflow.llm.queries import read_tokenizer
 
-TEXTS = ["", None, "one", " 　a\x1c b\t\n  c", "it's 12345 héé 漢字 " * 50, " " * 70, "x" * 3000, "<|endoftext|> is plain text here", "repeated", "repeated"]
+TEXTS = ["", None, "one", " 　a!\x1c! b\t\n  c\x85\u2028d", "it's 12345 héé 漢字 " * 50, " " * 70, "x" * 3000, "<|endoftext|> is plain text here", "repeated", "repeated"]
 
 
 def crc32c(data: bytes) -> int:
@@ -25,7 +25,7 @@ def crc32c(data: bytes) -> int:
 def test_checksums_match_a_bitwise_version():
     assert crc32c(b"123456789") == 0xE3069283  # the published check value
     draw = random.Random(1)
-    payloads = [draw.randbytes(4 * n) for n in (1, 2, 3, 4, 5, 8, 31, 64, 65)]
+    payloads = [draw.randbytes(n) for n in (0, 1, 2, 3, 4, 5, 8, 31, 64, 65, 300)]
     expected = [crc32c(p) for p in payloads]
     assert records.masked_checksums(payloads).tolist() == [((c >> 15 | c << 17) + 0xA282EAD8) & 0xFFFFFFFF for c in expected]
 
