@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log10
 from os.path import commonprefix
 
@@ -30,7 +31,7 @@ from pixelflow.session import new_run_dir
 #: Words are runs of these letters, A-Z as a-z.
 LETTERS = "A-Za-zÀ-ÿ"
 #: Words of one list; longer lists are dealt again.
-LIST_WORDS = 512
+LIST_WORDS = 64
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 18
 _AFTER_ALL = "\U0010ffff"
@@ -38,14 +39,14 @@ _AFTER_ALL = "\U0010ffff"
 
 def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
     """Index pairs of those ``words``, sorted and all different, that one inserted, deleted or replaced character tells apart."""
+    shared = [0] + [len(commonprefix(pair)) for pair in pairwise(words)]
     for i, word in enumerate(words):
         # Row d holds the edits from the first d characters of a listed word to the first d - 1, d and d + 1 of this one.
-        padded, last, at = word + "\0\0", word, i + 1
+        padded, at = word + "\0\0", i + 1
         rows = [(2, 0, 1)] + [(1, 0, 1)] * len(word)
         while at < len(words):
             other = words[at]
-            del rows[len(commonprefix((last, other))) + 1 :]
-            last = other
+            del rows[shared[at] + 1 :]  # what was skipped has more in common with the word before it
             shorter, same, longer = rows[-1]
             for depth in range(len(rows), min(len(other), len(word) + 1) + 1):
                 c = other[depth - 1]
