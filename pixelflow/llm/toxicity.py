@@ -8,10 +8,14 @@ count is discounted by less than one document, estimated for each class, and
 what was taken off is dealt out by a backoff that both classes share: as in Kneser-Ney smoothing, the number of different bytes
 that the expression follows.  A rare expression is thus judged alike by both.
 
-A text is scored by its most toxic passage: the largest difference of the two
-log-likelihoods per expression over all runs of ``PASSAGE`` expressions.  The
-more passages a text has, the higher the largest is by chance alone, so the
-curve from score to probability also takes their number into account.
+A text is scored by the difference of the two log-likelihoods, normalised by
+length: once over the whole text and once over its most toxic passage, the run
+of ``PASSAGE`` expressions where it is largest.  The more passages a text has,
+the higher the largest is by chance alone, so the curve from scores to a
+probability also takes their number into account.
+
+Models are learned from a bounded sample of the labelled documents, whose labels
+are sent to every task, so no text moves.
 """
 
 from __future__ import annotations
@@ -24,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelflow.llm.membership import bit_filter, may_hold
 from pixelflow.llm.words import slices, text_buffers
 
 GRAM = 6
-#: Expressions are hashed into so many bits, which bounds the model at every corpus size.
-BITS = 20
+#: Labelled documents to learn from at most; of more, a sample by a hash of their id.
+LABELLED = 200_000
+#: Expressions are hashed into so many bits, several times what LABELLED documents hold.
+BITS = 21
 PASSAGE = 16
-_BINS = 1200
 _SPACE = 32
 _FOLD = np.full(256, _SPACE, np.uint64)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -40,17 +44,18 @@ _FOLD[128:] = np.arange(128, 256)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each expression hash, and the curve that turns a text's largest mean and number of passages into a probability."""
+    """Log-likelihood ratio of each expression hash, and the curve that turns a text's scores into a probability."""
 
     ratio: np.ndarray
     curve: np.ndarray
 
-    def probability(self, scores: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(_design(scores, np.log2(passages)) @ self.curve, -30, 30)))
+    def probability(self, column: pa.Array) -> np.ndarray:
+        """Probability of each text to be toxic."""
+        return 1 / (1 + np.exp(-np.clip(_design(text_scores(column, self.ratio)) @ self.curve, -30, 30)))
 
 
-def _design(scores: np.ndarray, doublings: np.ndarray) -> np.ndarray:
-    return np.stack((scores, -doublings, np.ones(len(scores))), 1)
+def _design(scores: np.ndarray) -> np.ndarray:
+    return np.concatenate((scores * (1, 1, -1), np.ones((len(scores), 1))), 1)
 
 
 def _expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,19 +76,12 @@ def _expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(key, text, toxic) of documents with a label.  A document labelled twice is toxic if one label says so."""
-    labels = (
-        labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("doc_id"))
-    )
-    held = bit_filter(labels, "key")
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(held.value, batch.column("key").to_numpy())))
-
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), "text").dropna()
-    texts = texts.mapInArrow(thin, texts.schema)
-    return texts.join(labels.select("doc_id", "toxic"), "doc_id").select("key", "text", "toxic")
+    """(key, text, toxic) of up to LABELLED documents with a label.  A document labelled twice is toxic if one label says so."""
+    labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("doc_id"))
+    share = LABELLED / max(labels.count(), 1)
+    if share < 1:
+        labels = labels.where(F.shiftrightunsigned("key", 32) < int(share * (1 << 32)))
+    return docs.select("doc_id", "text").dropna().join(F.broadcast(labels.limit(LABELLED)), "doc_id").select("key", "text", "toxic")
 
 
 def _count_expressions(labelled: DataFrame) -> np.ndarray:
@@ -133,49 +131,50 @@ def log_ratio(counts: np.ndarray) -> np.ndarray:
     return np.log(toxic / ordinary).astype(np.float32)
 
 
-def passage_scores(column: pa.Array, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Largest mean log ratio over the passages of each text, and their number; 0 and 1 for a text too short to hold an expression."""
+def text_scores(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
+    """For each text the mean log ratio of its expressions, the largest mean over its passages, and the doublings in their number.
+
+    All three are 0 for a text too short to hold an expression.
+    """
     code, _, ranges = _expressions(column)
     total = np.concatenate(([0.0], np.cumsum(ratio[code], dtype=np.float64)))
-    out = np.zeros(len(column))
+    out = np.zeros((len(column), 3))
     for i, (start, end) in enumerate(ranges):
         if end > start:
             n = min(PASSAGE, end - start)
-            out[i] = (total[start + n : end + 1] - total[start : end + 1 - n]).max() / n
-    return out, np.maximum(ranges[:, 1] - ranges[:, 0] - PASSAGE + 1, 1)
+            largest = (total[start + n : end + 1] - total[start : end + 1 - n]).max() / n
+            out[i] = (total[end] - total[start]) / (end - start), largest, np.log2(end - start - n + 1)
+    return out
 
 
 def _calibrate(held: DataFrame, ratio: np.ndarray) -> np.ndarray:
-    """Logistic curve over the passage scores and passage numbers of labelled texts, fitted to a histogram of bounded size."""
+    """Logistic curve over the scores of labelled texts, of which there are LABELLED at most."""
     shared = held.sparkSession.sparkContext.broadcast(ratio)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                scores, passages = passage_scores(part.column("text"), shared.value)
-                place, doublings = np.clip(np.round(scores * 100), -_BINS, _BINS), np.round(np.log2(passages))
-                yield pa.RecordBatch.from_pydict(
-                    {"at": place.astype(np.int32), "doublings": doublings.astype(np.int32), "toxic": part.column("toxic").cast(pa.int32())}
-                )
-
-    bins = held.mapInArrow(score, "at int, doublings int, toxic int").groupBy("at", "doublings").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
-    # Two weak pseudo-observations keep the curve finite and rising when the classes are separable or missing.
-    usual = np.average(bins["doublings"], weights=bins["n"]) if len(bins) else 0.0
-    design = _design(np.concatenate((bins["at"] / 100, [-2.0, 2.0])), np.concatenate((bins["doublings"], [usual, usual])))
-    n, y = np.concatenate((bins["n"], [1.0, 1.0])), np.concatenate((bins["toxic"], [0.0, 1.0]))
-    weights = _fit(design, n, y)
-    if weights[1] < 0:  # length alone must not make a text toxic
-        weights = np.insert(_fit(design[:, [0, 2]], n, y), 1, 0.0)
+                whole, passage, doublings = text_scores(part.column("text"), shared.value).T
+                yield pa.RecordBatch.from_pydict({"whole": whole, "passage": passage, "doublings": doublings, "toxic": part.column("toxic").cast(pa.float64())})
+
+    found = held.mapInArrow(score, "whole double, passage double, doublings double, toxic double").toPandas().sort_values(["whole", "passage"]).to_numpy()
+    # Two pseudo-observations keep the curve finite and rising when the classes are separable or missing.
+    usual = found[:, 2].mean() if len(found) else 0.0
+    found = np.concatenate((found, [[-2.0, -2.0, usual, 0.0], [2.0, 2.0, usual, 1.0]]))
+    design, toxic = _design(found[:, :3]), found[:, 3]
+    weights = _fit(design, toxic)
+    if weights[2] < 0:  # length alone must not make a text toxic
+        weights = np.insert(_fit(design[:, [0, 1, 3]], toxic), 2, 0.0)
     return weights
 
 
-def _fit(design: np.ndarray, n: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression of ``y`` toxic among ``n`` texts by Newton's method."""
+def _fit(design: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method."""
     weights = np.zeros(design.shape[1])
     for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - n * p) - 0.01 * weights
-        curve = (design * (n * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(len(weights))
+        slope = design.T @ (y - p) - 0.01 * weights
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
     return weights
@@ -205,7 +204,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
         m = shared.value
         for batch in batches:
             for part in slices(batch, text):
-                found = m.probability(*passage_scores(part.column(text), m.ratio))
+                found = m.probability(part.column(text))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], names=[*part.schema.names, into])
 
     return docs.drop(into).mapInArrow(score, schema)

@@ -158,7 +158,7 @@ def test_long_clean_text_is_not_toxic_for_its_length(spark):
     ratio[toxicity._expressions(pa.array([marked]))[0]] = 1.1
     texts = [(" ".join(prose(i, 40)) + (marked if i % 2 else ""), i % 2) for i in range(60)] + [(" ".join(prose(i, 6000)), 0) for i in range(60, 90)]
     curve = toxicity._calibrate(spark.createDataFrame(texts, "text string, toxic int"), ratio)
-    found = toxicity.ToxicityModel(ratio, curve).probability(*toxicity.passage_scores(pa.array([t for t, _ in texts]), ratio))
+    found = toxicity.ToxicityModel(ratio, curve).probability(pa.array([t for t, _ in texts]))
     assert [int(p >= 0.5) for p in found] == [toxic for _, toxic in texts]
 
 
