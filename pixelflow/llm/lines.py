@@ -3,7 +3,8 @@
 Lines are compared by their shingles of five characters.  MinHash signatures
 are cut into bands, and lines with an equal band are candidates.  Each is
 compared exactly with its band's first and last line by hash, which joins most
-variants of a common line at the cost of one comparison each.  Bands whose
+variants of a common line at the cost of one comparison each; pairs that a
+short sketch of both already tells apart need none.  Bands whose
 other lines still belong to several components are scanned with bit sketches
 that never reject a similar pair, and what these let pass is compared exactly.
 Similar lines are joined into components, and of each component the first line
@@ -69,7 +70,10 @@ def _bands(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, lines: np.nd
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, at, line, bands) of each line that isn't blank; ``line`` is a hash of its characters."""
+    """(doc_id, key, at, line, bands) of each line that isn't blank; ``line`` is a hash of its characters.
+
+    Of equal lines that are read together only the first has bands.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,14 +84,17 @@ def _lines(docs: DataFrame) -> DataFrame:
                 full = ink[ends] > ink[starts]
                 starts, ends, row = starts[full], ends[full], row[full]
                 line = span_hashes(chars, starts, ends)
-                bands = _bands(chars, starts, ends, line)
+                once = np.sort(np.unique(line, return_index=True)[1])  # the bands of a repeated line are listed once
+                bands = _bands(chars, starts[once], ends[once], line[once])
+                listed = np.zeros(len(line) + 1, np.int32)
+                listed[once + 1] = BANDS
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column("doc_id").take(pa.array(row)),
                         "key": part.column("key").take(pa.array(row)),
                         "at": at[full].astype(np.int32),
                         "line": line.view(np.int64),
-                        "bands": pa.FixedSizeListArray.from_arrays(bands.reshape(-1).view(np.int64), BANDS).cast(pa.list_(pa.int64())),
+                        "bands": pa.ListArray.from_arrays(np.cumsum(listed, dtype=np.int32), bands.reshape(-1).view(np.int64)),
                     }
                 )
 
@@ -138,6 +145,20 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.select("line", "content").mapInArrow(read, "node long, size long, sketch binary")
 
 
+def _perhaps_similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) without those that their sketches show to be different."""
+    both = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            close = np.bitwise_count(a ^ b).sum(1, dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    return both.mapInArrow(thin, "a long, b long")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of lines that are similar, compared by their content in ``texts``."""
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a").join(
@@ -182,7 +203,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", removed: str | None
     pairs = near.select("line", F.explode(F.array("low", "high")).alias("other")).where("line <> other")
     pairs = keep(pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "pairs")
     contents = keep(_texts(texts, near.select("line").distinct()), "contents")
-    links = keep(_similar(pairs, contents), "links")
+    sketches = keep(_sketches(contents), "sketches")
+    links = keep(_similar(keep(_perhaps_similar(pairs, sketches), "candidates"), contents), "links")
     groups = components(links)
 
     # What lies between a band's first and last line has not been compared with each other yet: first a forest that connects it, then the rest.
@@ -193,8 +215,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", removed: str | None
         placed = keep(placed.join(several, "key", "left_semi"), f"{name}-open")
         if placed.isEmpty():
             break
-        known = _sketches(contents.join(placed.select(F.col("node").alias("line")).distinct(), "line", "left_semi"))
-        fresh = keep(scan_lists(placed.join(known, "node"), PERCENT, forest).join(pairs, ["a", "b"], "left_anti"), f"{name}-pairs")
+        fresh = keep(scan_lists(placed.join(sketches, "node"), PERCENT, forest).join(pairs, ["a", "b"], "left_anti"), f"{name}-pairs")
         more = keep(_similar(fresh, contents), f"{name}-links")
         pairs = pairs.unionByName(fresh)
         if not more.isEmpty():
