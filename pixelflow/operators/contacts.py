@@ -9,6 +9,7 @@ attribute replaced (NULLs included) and ``updated_at`` moved, other keys stay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ CONTACT_COLUMNS = ["user_id", "user_email", "loyalty_status", "country", "saluta
 ATTRIBUTES = ["user_email", "loyalty_status", "country", "salutation", "phone"]
 
 
-def latest_user_attributes(enriched: DataFrame) -> DataFrame:
-    """Email, tier and country from each user's row with the greatest (enriched_at, id).
+def latest_user_attributes(enriched: DataFrame, order: Sequence[str] = ("enriched_at", "id")) -> DataFrame:
+    """Email, tier and country from each user's row that is greatest by ``order``.
 
     The winner's values are taken as they are, even NULL.  ``max_by`` keeps one
     candidate per user per map task, so a user with a third of all events costs
@@ -32,7 +33,7 @@ def latest_user_attributes(enriched: DataFrame) -> DataFrame:
         enriched.select("user_id", "user_email", "loyalty_status", "country", "id", "enriched_at"),
         "user_id",
         ["user_email", "loyalty_status", "country", "id"],
-        ["enriched_at", "id"],
+        order,
     ).withColumnRenamed("id", "latest_id")
 
 
@@ -57,17 +58,23 @@ def join_contacts(users: DataFrame, contact_details: DataFrame) -> DataFrame:
 
 def contact_updates(enriched: DataFrame, contact_details: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Rows to upsert: every seen user with latest attributes and cleaned contact fields."""
-    attrs = latest_user_attributes(enriched).drop("latest_id")
-    return join_contacts(attrs, contact_details).select(
+    return updates_of_users(latest_user_attributes(enriched), contact_details, now)
+
+
+def updates_of_users(users: DataFrame, contact_details: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Rows to upsert from one row of latest attributes per user."""
+    return join_contacts(users, contact_details).select(
         "user_id", "user_email", "loyalty_status", "country", "salutation", "phone",
         timestamp_literal(now).alias("updated_at"),
     )
 
 
 def upsert_user_contacts(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Type-1 upsert by user_id: untouched target rows plus every update row."""
-    kept = target.select(*CONTACT_COLUMNS).join(updates.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(updates.select(*CONTACT_COLUMNS))
+    """Type-1 upsert by user_id: every update row, and the target rows without one.  Each side is read once."""
+    rest = CONTACT_COLUMNS[1:]
+    old = target.select("user_id", F.struct(*rest).alias("_old"))
+    new = updates.select("user_id", F.struct(*rest).alias("_new"))
+    return old.join(new, "user_id", "full_outer").select("user_id", F.coalesce("_new", "_old").alias("_row")).select("user_id", "_row.*")
 
 
 def build_user_contacts(

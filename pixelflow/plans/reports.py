@@ -258,13 +258,13 @@ def collect_events(spark, folder):
     """Run the collector over the whole request log into a fresh store; return the stored raw events."""
     store = Store(spark, new_run_dir(spark, "collect"))
     jobs.collect_events(spark, hit_log(spark, folder), store)
-    return store.read_appended(RAW)
+    return store.read(RAW)
 
 
 def collected_rejects(spark, folder):
     store = Store(spark, new_run_dir(spark, "collect"))
     jobs.collect_events(spark, hit_log(spark, folder), store)
-    return store.read_appended(REJECTED)
+    return store.read(REJECTED)
 
 
 def export_events_json(spark, folder):
@@ -281,7 +281,7 @@ def enrich_events(spark, folder):
     """Enrich every raw event into a fresh store's snapshot; return the snapshot."""
     store = Store(spark, new_run_dir(spark, "enrich"))
     jobs.enrich(spark, store, crm_profiles(spark, folder), ENRICH_NOW, raw=raw_events(spark, folder))
-    return store.read_snapshot(ENRICHED)
+    return store.read(ENRICHED)
 
 
 def build_user_contacts(spark, folder):
@@ -291,7 +291,7 @@ def build_user_contacts(spark, folder):
         spark, store, contact_details(spark, folder), CONTACTS_NOW,
         enriched=enriched_history(spark, folder), target=user_contacts_prior(spark, folder),
     )
-    return store.read_snapshot(CONTACTS)
+    return store.read(CONTACTS)
 
 
 # ---------------------------------------------------------------- push log
@@ -347,7 +347,7 @@ def collect_stream(spark, folder):
 
     store, ckpt = _stream_run(spark, "collect-stream")
     S.collect_stream(spark, f"{folder.rstrip('/')}/hit_log.parquet", store, ckpt)
-    return store.read_appended(RAW)
+    return store.read(RAW)
 
 
 def enrich_stream(spark, folder):
@@ -355,7 +355,7 @@ def enrich_stream(spark, folder):
 
     store, ckpt = _stream_run(spark, "enrich-stream")
     S.enrich_stream(spark, f"{folder.rstrip('/')}/collected_events.parquet", crm_profiles(spark, folder), store, ckpt)
-    return store.read_appended(S.ENRICHED_LIVE)
+    return store.read(ENRICHED)
 
 
 def stream_event_counts(spark, folder):
@@ -363,7 +363,7 @@ def stream_event_counts(spark, folder):
 
     store, ckpt = _stream_run(spark, "event-counts")
     S.stream_event_counts(spark, f"{folder.rstrip('/')}/collected_events.parquet", store, ckpt)
-    return S.latest_output(store, S.EVENT_COUNTS_LIVE, S.EVENT_COUNTS_SCHEMA)
+    return store.read(S.EVENT_COUNTS)
 
 
 def stream_revenue_by_loyalty(spark, folder):
@@ -371,8 +371,7 @@ def stream_revenue_by_loyalty(spark, folder):
 
     store, ckpt = _stream_run(spark, "tier-revenue")
     S.stream_revenue_by_loyalty(spark, f"{folder.rstrip('/')}/enriched_history.parquet", store, ckpt)
-    sums = S.latest_output(store, S.TIER_REVENUE_LIVE, S.TIER_SUMS_SCHEMA)
-    return A.revenue_by_tier(sums)
+    return A.revenue_by_tier(store.read(S.TIER_REVENUE))
 
 
 def consent_gate_stream(spark, folder):
@@ -380,7 +379,7 @@ def consent_gate_stream(spark, folder):
 
     store, ckpt = _stream_run(spark, "gate-stream")
     S.consent_gate_stream(spark, f"{folder.rstrip('/')}/datalayer_pushes.parquet", store, ckpt)
-    return store.read_appended(S.PIXEL_REQUESTS)
+    return store.read(S.PIXEL_REQUESTS)
 
 
 # ---------------------------------------------------------------- further reports

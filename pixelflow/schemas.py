@@ -63,3 +63,10 @@ PIXEL_REQUESTS = _struct(
     ("event_type", S, True), ("session_id", S, True), ("user_id", S, True),
     ("payload", S, True),
 )
+
+# For each user and write, the attributes on the latest enriched event; latest_id is that event's.
+USER_LATEST = _struct(("user_id", S, False), ("user_email", S, True), ("loyalty_status", S, True), ("country", S, True), ("latest_id", L, False))
+
+# Running results of the counting streams.
+EVENT_COUNTS = _struct(("event_type", S, True), ("total_events", L, True))
+TIER_REVENUE = _struct(("loyalty_status", S, True), ("revenue", T.DecimalType(38, 6), True))

@@ -1,23 +1,25 @@
-"""The stored tables: raw events (append), enriched events and user contacts (snapshots).
-
-Plain Parquet has no transactions, so every write goes to a folder of its own
-that did not exist before, and becomes visible only once complete.  Nothing
-is ever deleted or overwritten:
-
-* snapshot tables live in ``<table>/v=<n>/``; a new snapshot takes a number
-  above every existing folder, and readers take the highest ``n`` that is
-  committed (``_SUCCESS`` plus its manifest).  A failed run leaves the
-  previous snapshot in force, and no folder being read is ever rewritten.
-* append tables live in ``<table>/batch=<n>/attempt=<k>/``.  Writing batch
-  ``n`` again (a replayed stream batch) adds a new attempt; readers use the
-  newest committed attempt of each batch, so a rerun replaces its own output
-  instead of adding to it.  A small manifest per attempt records its id
-  range, so the next batch learns where ids continue without scanning events.
+"""The stored tables, each a log of writes that readers see whole or not at all.
+
+A write puts its rows into a new folder and then claims the next number of the
+table's log with a small entry that names the folder.  Only one writer can claim
+a number, so any mix of batch jobs and streams may write at once, and the loser
+just takes the next number.  What a stopped job left behind is in no entry and is
+never read.  Nothing is deleted or overwritten.
+
+An entry appends to the table or replaces it: the table's rows are those of the
+last replacing entry and all after it.  Raw events are numbered from 1 within
+their write, and the entry says how many came before it, so ids are dense and
+unique in the order of the log, whoever stopped halfway.
+
+A writer that may repeat itself gives its name and a running number, the stream's
+epoch for instance.  Each entry carries on the last number of every such writer, so
+a repeated write is recognised from the newest entry alone and not stored twice.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,41 +29,26 @@ from pixelflow import schemas
 from pixelflow.sources import fs
 
 RAW, ENRICHED, CONTACTS, REJECTED = "raw_events", "enriched_events", "user_contact_enriched", "rejected_requests"
-# Tables written by the streaming jobs.
-ENRICHED_LIVE, PIXEL_REQUESTS = "enriched_events_live", "pixel_requests"
+# Written by the streaming jobs.
+PIXEL_REQUESTS, USER_LATEST = "pixel_requests", "user_latest_attributes"
+EVENT_COUNTS, TIER_REVENUE = "event_counts_live", "tier_revenue_live"
 
 SCHEMAS = {
     RAW: schemas.RAW_EVENTS,
     ENRICHED: schemas.ENRICHED_EVENTS,
     CONTACTS: schemas.USER_CONTACTS,
     REJECTED: schemas.REJECTED_REQUESTS,
-    ENRICHED_LIVE: schemas.ENRICHED_EVENTS,
     PIXEL_REQUESTS: schemas.PIXEL_REQUESTS,
+    USER_LATEST: schemas.USER_LATEST,
+    EVENT_COUNTS: schemas.EVENT_COUNTS,
+    TIER_REVENUE: schemas.TIER_REVENUE,
 }
+#: Tables whose ids are counted within each write and shifted by what came before.
+NUMBERED = {RAW}
 
 
-def _num(name: str, key: str) -> int | None:
-    k, _, value = name.partition("=")
-    return int(value) if k == key and value.isdigit() else None
-
-
-def _numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
-    return sorted(n for n in (_num(x, key) for x in fs.list_dirs(spark, folder)) if n is not None)
-
-
-def observed_write(df: DataFrame, target: str) -> dict:
-    """Write ``df`` as Parquet to a new folder ``target``; return its row count and id range.
-
-    The figures are gathered by an ``Observation`` during the write itself, so
-    no second pass over the data is needed.  An existing ``target`` is an
-    error: nothing is overwritten.
-    """
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if "id" in df.columns:
-        metrics += [F.min("id").alias("min_id"), F.max("id").alias("max_id")]
-    observation = Observation()
-    df.observe(observation, *metrics).write.mode("errorifexists").parquet(target)
-    return dict(observation.get)
+class ConflictError(RuntimeError):
+    """The table changed since the version that a replacing write was based on."""
 
 
 @dataclass
@@ -71,118 +58,97 @@ class Store:
     spark: SparkSession
     root: str
 
-    # ------------------------------------------------------------ layout
-
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def _committed(self, folder: str, meta: str) -> bool:
-        return fs.exists(self.spark, f"{folder}/_SUCCESS") and fs.exists(self.spark, meta)
-
-    def ensure_tables(self) -> None:
-        """Create the stored tables that do not exist yet; existing data stays as it is."""
-        for table in (RAW, REJECTED):
-            fs.mkdirs(self.spark, self.path(table))
-        for table in (ENRICHED, CONTACTS):
-            if not _numbers(self.spark, self.path(table), "v"):
-                self.replace(table, self.empty(table))
-
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    # ------------------------------------------------------------ snapshots
-
-    def _snapshot_meta_path(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/_meta/v={version}.json"
-
-    def snapshot_version(self, table: str) -> int | None:
-        """Highest committed snapshot number, or None."""
-        for v in reversed(_numbers(self.spark, self.path(table), "v")):
-            if self._committed(f"{self.path(table)}/v={v}", self._snapshot_meta_path(table, v)):
-                return v
-        return None
-
-    def read_snapshot(self, table: str) -> DataFrame:
-        """The current snapshot; a missing table is an error, not an empty result."""
-        version = self.snapshot_version(table)
-        if version is None:
+    def ensure_tables(self) -> None:
+        """Create the stored tables that do not exist yet; existing data stays as it is."""
+        for table in (RAW, REJECTED, ENRICHED, CONTACTS):
+            if self.version(table) is None:
+                self.append(table, self.empty(table), "created", 0)
+
+    # ------------------------------------------------------------ log
+
+    def version(self, table: str) -> int | None:
+        """Number of the table's newest write; None if there is no such table."""
+        numbers = [int(name[:-5]) for name in fs.list_files(self.spark, f"{self.path(table)}/_log") if name.endswith(".json")]
+        return max(numbers, default=None)
+
+    def _entry_path(self, table: str, number: int) -> str:
+        return f"{self.path(table)}/_log/{number:012d}.json"
+
+    def entry(self, table: str, number: int | None = None) -> dict:
+        """What a write recorded, by default the newest one; empty for a table that doesn't exist."""
+        number = self.version(table) if number is None else number
+        return json.loads(fs.read_text(self.spark, self._entry_path(table, number))) if number else {}
+
+    def _claim(self, table: str, folder: str, stats: dict, replaces: bool, writer: str | None, turn: int, based_on: int | None) -> dict:
+        highest = stats.get("max_id") or 0
+        while True:
+            last = self.entry(table)
+            number = last.get("number", 0) + 1
+            if writer and last.get("writers", {}).get(writer, [-1])[0] >= turn:
+                return self.entry(table, last["writers"][writer][1])
+            if based_on is not None and based_on != number - 1:
+                raise ConflictError(f"{table} changed while it was rewritten")
+            first = 0 if replaces else last.get("next", 0)
+            entry = {
+                "number": number,
+                "folder": folder,
+                "rows": stats["rows"],
+                "shift": first,
+                # Ids go on after the largest one so far, also across replacements of a table.
+                "next": first + highest if table in NUMBERED else max(last.get("next", 0), highest),
+                "since": number if replaces else last.get("since", 1),
+                "writers": last.get("writers", {}) | ({writer: [turn, number]} if writer else {}),
+            }
+            if fs.write_new(self.spark, self._entry_path(table, number), json.dumps(entry)):
+                return entry
+
+    def _write(self, table: str, rows: DataFrame, replaces: bool, writer: str | None, turn: int, based_on: int | None = None) -> dict:
+        done = self.entry(table).get("writers", {}).get(writer)
+        if done and done[0] >= turn:
+            return self.entry(table, done[1])
+        folder = f"write=w{uuid.uuid4().hex}"
+        observation, metrics = Observation(), [F.count(F.lit(1)).alias("rows")]
+        if "id" in SCHEMAS[table].fieldNames():
+            metrics.append(F.max("id").alias("max_id"))
+        rows.select(*SCHEMAS[table].fieldNames()).observe(observation, *metrics).write.parquet(f"{self.path(table)}/{folder}")
+        return self._claim(table, folder, observation.get, replaces, writer, turn, based_on)
+
+    # ------------------------------------------------------------ reading and writing
+
+    def append(self, table: str, rows: DataFrame, writer: str | None = None, turn: int = 0) -> dict:
+        """Add ``rows`` and return the entry; if ``writer`` already stored this or a later ``turn``, that write's entry."""
+        return self._write(table, rows, False, writer, turn)
+
+    def replace(self, table: str, rows: DataFrame, writer: str | None = None, turn: int = 0, based_on: int | None = None) -> dict:
+        """Make ``rows`` the whole table.  With ``based_on``, only if that is still its newest version."""
+        return self._write(table, rows, True, writer, turn, based_on)
+
+    def read(self, table: str) -> DataFrame:
+        """The table as of now; a missing table is an error, not an empty result."""
+        last = self.entry(table)
+        if not last:
             raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.path(table)}/v={version}")
-
-    def snapshot_meta(self, table: str) -> dict:
-        version = self.snapshot_version(table)
-        if version is None:
-            return {}
-        return json.loads(fs.read_text(self.spark, self._snapshot_meta_path(table, version)))
-
-    def replace(self, table: str, df: DataFrame) -> dict:
-        """Write ``df`` as the table's next snapshot and return its manifest."""
-        existing = _numbers(self.spark, self.path(table), "v")
-        version = (existing[-1] if existing else 0) + 1
-        stats = observed_write(df.select(*SCHEMAS[table].fieldNames()), f"{self.path(table)}/v={version}")
-        meta = {"version": version, "rows": stats["rows"], "max_id": stats.get("max_id")}
-        fs.write_text(self.spark, self._snapshot_meta_path(table, version), json.dumps(meta))
-        return meta
-
-    # ------------------------------------------------------------ appends
-
-    def _attempt_meta_path(self, table: str, batch: int, attempt: int) -> str:
-        return f"{self.path(table)}/_meta/batch={batch}/attempt={attempt}.json"
-
-    def _attempt(self, table: str, batch: int) -> int | None:
-        """Newest committed attempt of a batch, or None."""
-        folder = f"{self.path(table)}/batch={batch}"
-        for a in reversed(_numbers(self.spark, folder, "attempt")):
-            if self._committed(f"{folder}/attempt={a}", self._attempt_meta_path(table, batch, a)):
-                return a
-        return None
-
-    def batches(self, table: str) -> dict[int, int]:
-        """Committed batches and the attempt that counts for each."""
-        out = {}
-        for n in _numbers(self.spark, self.path(table), "batch"):
-            a = self._attempt(table, n)
-            if a is not None:
-                out[n] = a
-        return out
-
-    def read_appended(self, table: str) -> DataFrame:
-        """All committed batches of an append-only table."""
-        paths = [f"{self.path(table)}/batch={n}/attempt={a}" for n, a in sorted(self.batches(table).items())]
-        if not paths:
+        if last["since"] == last["number"]:
+            return self.read_entries(table, [last])
+        paths = [self._entry_path(table, n) for n in range(last["since"], last["number"] + 1)]
+        return self.read_entries(table, self.spark.read.schema("folder string, rows long, shift long").json(paths).collect())
+
+    def read_entries(self, table: str, entries: list) -> DataFrame:
+        """The rows of some of the table's writes."""
+        held = {e["folder"]: e["shift"] for e in entries if e["rows"]}
+        if not held:
             return self.empty(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
-
-    def batch_meta(self, table: str, batch: int) -> dict:
-        a = self._attempt(table, batch)
-        if a is None:
-            return {}
-        return json.loads(fs.read_text(self.spark, self._attempt_meta_path(table, batch, a)))
-
-    def last_id_before(self, table: str, batch: int) -> int:
-        """Largest id written by committed batches numbered below ``batch`` (0 if none)."""
-        best = 0
-        for n, a in self.batches(table).items():
-            if n >= batch:
-                continue
-            meta = json.loads(fs.read_text(self.spark, self._attempt_meta_path(table, n, a)))
-            if meta.get("max_id") is not None:
-                best = max(best, int(meta["max_id"]))
-        return best
-
-    def write_batch(self, table: str, df: DataFrame, batch: int) -> dict:
-        """Write batch ``batch`` as a new attempt, then its manifest; the newest attempt counts."""
-        folder = f"{self.path(table)}/batch={batch}"
-        existing = _numbers(self.spark, folder, "attempt")
-        attempt = (existing[-1] if existing else 0) + 1
-        stats = observed_write(df.select(*SCHEMAS[table].fieldNames()), f"{folder}/attempt={attempt}")
-        meta = {"batch": batch, "attempt": attempt, **stats}
-        fs.write_text(self.spark, self._attempt_meta_path(table, batch, attempt), json.dumps(meta))
-        return meta
-
-    def next_batch(self, table: str) -> int:
-        """Takes the next free batch number: its folder is made at once, so that the next writer gets another one."""
-        numbers = _numbers(self.spark, self.path(table), "batch")
-        number = (numbers[-1] + 1) if numbers else 1
-        fs.mkdirs(self.spark, f"{self.path(table)}/batch={number}")
-        return number
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if table not in NUMBERED:
+            return reader.parquet(*(f"{self.path(table)}/{folder}" for folder in held))
+        rows = reader.option("basePath", self.path(table)).parquet(*(f"{self.path(table)}/{folder}" for folder in held))
+        shifts = self.spark.createDataFrame([(folder.partition("=")[2], shift) for folder, shift in held.items()], "write string, shift long")
+        # One row for each write.
+        rows = rows.join(F.broadcast(shifts), "write").withColumn("id", F.col("id") + F.col("shift"))
+        return rows.select(*SCHEMAS[table].fieldNames())

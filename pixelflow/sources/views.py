@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pixelflow.sources.store import CONTACTS, ENRICHED, RAW, REJECTED, Store
+from pixelflow.sources.store import SCHEMAS, Store
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Register the current stored tables as temporary views; returns the view names.
-
-    ``raw_events`` and ``rejected_requests`` cover every committed batch;
-    ``enriched_events`` and ``user_contact_enriched`` are the current snapshots.
-    """
+    """Register every stored table, those of streams included, as a temporary view of its present rows; returns the names."""
     store = Store(spark, root)
-    names = []
-    for table in (RAW, REJECTED):
-        store.read_appended(table).createOrReplaceTempView(table)
-        names.append(table)
-    for table in (ENRICHED, CONTACTS):
-        if store.snapshot_version(table) is not None:
-            store.read_snapshot(table).createOrReplaceTempView(table)
-            names.append(table)
+    names = [table for table in SCHEMAS if store.version(table) is not None]
+    for table in names:
+        store.read(table).createOrReplaceTempView(table)
     return names

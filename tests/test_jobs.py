@@ -3,14 +3,16 @@
 import datetime as dt
 import json
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from pixelflow import schemas
 from pixelflow.operators import ingest
 from pixelflow.plans import jobs
 from pixelflow.sources.exports import read_events_json
-from pixelflow.sources.store import CONTACTS, ENRICHED, RAW, REJECTED, Store
+from pixelflow.sources.store import CONTACTS, ENRICHED, RAW, REJECTED, ConflictError, Store
 from tests import fixtures as fx
 
 T0 = dt.datetime(2025, 6, 1, 8, 0, 0)
@@ -32,16 +34,54 @@ def test_collect_appends_and_continues_ids(spark):
     first = jobs.collect_events(spark, request_log(spark, 3), store)
     second = jobs.collect_events(spark, request_log(spark, 2, start=10), store)
     assert (first["accepted"], first["refused"], second["accepted"], second["refused"]) == (3, 1, 2, 1)
-    assert sorted(r.id for r in store.read_appended(RAW).collect()) == [1, 2, 3, 4, 5]
-    assert store.read_appended(REJECTED).count() == 2
+    assert sorted(r.id for r in store.read(RAW).collect()) == [1, 2, 3, 4, 5]
+    assert store.read(REJECTED).count() == 2
 
 
-def test_rerun_batch_replaces_its_output(spark):
+def test_a_repeated_write_is_stored_once(spark):
+    store = fresh_store(spark)
+    for turn in (1, 1, 2, 1):
+        jobs.collect_events(spark, request_log(spark, 3), store, "nightly", turn)
+    assert sorted(r.id for r in store.read(RAW).collect()) == [1, 2, 3, 4, 5, 6]
+    assert store.read(REJECTED).count() == 2
+
+
+def test_ids_stay_dense_when_a_writer_stops_halfway(spark, monkeypatch):
+    store = fresh_store(spark)
+    jobs.collect_events(spark, request_log(spark, 2), store, "stream", 0)
+    claim = Store._claim
+
+    def stop(self, table, *args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, "_claim", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.collect_events(spark, request_log(spark, 3), store, "stream", 1)
+    monkeypatch.setattr(Store, "_claim", claim)
+    jobs.collect_events(spark, request_log(spark, 4), store)
+    jobs.collect_events(spark, request_log(spark, 3), store, "stream", 1)
+    assert sorted(r.id for r in store.read(RAW).collect()) == list(range(1, 10))
+    assert store.read(REJECTED).count() == 3
+
+
+def test_writers_at_the_same_time_get_ids_of_their_own(spark):
     store = fresh_store(spark)
     store.ensure_tables()
-    jobs.collect_batch(store, request_log(spark, 3), 1)
-    jobs.collect_batch(store, request_log(spark, 3), 1)
-    assert store.read_appended(RAW).count() == 3
+    rows = fx.raw_events(spark)
+    with ThreadPoolExecutor(6) as pool:
+        entries = list(pool.map(lambda _: store.append(RAW, rows), range(12)))
+    assert sorted(e["number"] for e in entries) == list(range(2, 14))
+    assert sorted(r.id for r in store.read(RAW).select("id").collect()) == list(range(1, 12 * rows.count() + 1))
+
+
+def test_a_rewrite_of_a_changed_table_is_refused(spark):
+    store = fresh_store(spark)
+    store.ensure_tables()
+    version = store.version(RAW)
+    store.append(RAW, fx.raw_events(spark))
+    with pytest.raises(ConflictError):
+        store.replace(RAW, store.empty(RAW), based_on=version)
+    assert store.read(RAW).count() == 12
 
 
 def test_enrich_snapshot_rules(spark):
@@ -50,11 +90,11 @@ def test_enrich_snapshot_rules(spark):
     jobs.enrich(spark, store, profiles, "2025-07-01 00:00:00", raw=fx.raw_events(spark))
     again = jobs.enrich(spark, store, profiles, "2025-07-02 00:00:00", raw=fx.raw_events(spark))
     assert again["enriched"] == 12
-    ids = sorted(r.id for r in store.read_snapshot(ENRICHED).collect())
+    ids = sorted(r.id for r in store.read(ENRICHED).collect())
     assert ids == list(range(13, 25))
     empty = jobs.enrich(spark, store, profiles, "2025-07-03 00:00:00", raw=fx.raw_events(spark, []))
     assert empty["enriched"] == 0
-    assert store.read_snapshot(ENRICHED).count() == 12
+    assert store.read(ENRICHED).count() == 12
 
 
 def test_contact_upsert_overwrites_with_nulls_and_keeps_others(spark):
@@ -66,13 +106,13 @@ def test_contact_upsert_overwrites_with_nulls_and_keeps_others(spark):
     ], schemas.USER_CONTACTS)
     contacts = fx.contacts(spark, [("u1", "Ms.", None, 1)])
     result = jobs.build_contacts(spark, store, contacts, "2025-07-01 06:00:00", target=prior)
-    rows = {r.user_id: r for r in store.read_snapshot(CONTACTS).collect()}
+    rows = {r.user_id: r for r in store.read(CONTACTS).collect()}
     assert result["upserted"] == 3
     assert rows["u1"].phone is None and rows["u1"].updated_at == dt.datetime(2025, 7, 1, 6)
     assert rows["u7"].updated_at == dt.datetime(2025, 5, 1)
     # Repeating the upsert changes nothing but updated_at.
     jobs.build_contacts(spark, store, contacts, "2025-07-02 06:00:00")
-    again = {r.user_id: tuple(r)[:6] for r in store.read_snapshot(CONTACTS).collect()}
+    again = {r.user_id: tuple(r)[:6] for r in store.read(CONTACTS).collect()}
     assert again == {k: tuple(v)[:6] for k, v in rows.items()}
 
 
@@ -108,14 +148,3 @@ def test_views_answer_sql(spark):
     assert set(register_views(spark, store.root)) >= {"raw_events", "enriched_events"}
     got = spark.sql("SELECT event_type, COUNT(*) AS n FROM enriched_events GROUP BY event_type").collect()
     assert [tuple(r) for r in got] == [("page_view", 4)]
-
-
-def test_uncommitted_attempt_is_ignored(spark):
-    store = fresh_store(spark)
-    store.ensure_tables()
-    jobs.collect_batch(store, request_log(spark, 3), 1)
-    # A later attempt that crashed before its manifest was written.
-    request_log(spark, 1).write.parquet(f"{store.path(RAW)}/batch=1/attempt=2")
-    assert store.read_appended(RAW).count() == 3
-    jobs.collect_batch(store, request_log(spark, 2), 1)
-    assert store.read_appended(RAW).count() == 2
