@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.text import clean_text
 from pixelflow.operators.dedupe import last_per_key, latest_by
-from pixelflow.operators.enrich import timestamp_literal
+from pixelflow.operators.enrich import dedupe_profiles, timestamp_literal
 
 CONTACT_COLUMNS = ["user_id", "user_email", "loyalty_status", "country", "salutation", "phone", "updated_at"]
 ATTRIBUTES = ["user_email", "loyalty_status", "country", "salutation", "phone"]
@@ -113,3 +113,11 @@ def contact_changes(
         change.alias("change"),
         F.when(seen & existed, diffs).otherwise(F.lit(0)).cast("int").alias("changed_columns"),
     )
+
+
+def customer_lookup(profiles: DataFrame, contact_details: DataFrame) -> DataFrame:
+    """One row per id of either export, with the latest profile, the latest cleaned contact, and which of them exist."""
+    known = dedupe_profiles(profiles).withColumn("in_profiles", F.lit(True))
+    named = clean_contacts(contact_details).withColumnRenamed("user_id", "id").withColumn("in_contacts", F.lit(True))
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("in_profiles", "in_contacts")]
+    return known.join(named, "id", "full_outer").select("id", "email", "loyalty_status", "country", "salutation", "phone", *flags)

@@ -18,6 +18,8 @@ from pixelflow.functions import urls as U
 from pixelflow.operators.sequence import carry_forward
 
 ECOMMERCE_EVENTS = ("add_to_cart", "checkout", "purchase")
+#: Order numbers that a task may hold of one browser's pushes at most.
+BLOCK = 1 << 22
 
 
 def unique_pushes(pushes: DataFrame) -> DataFrame:
@@ -25,57 +27,48 @@ def unique_pushes(pushes: DataFrame) -> DataFrame:
     return pushes.dropDuplicates(["seq"])
 
 
-def with_consent(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Adds ``consent``: the page load's latest decision at or before the push, else false.
+def with_states(pushes: DataFrame, consent: bool = True, login: bool = True, block: int = BLOCK) -> DataFrame:
+    """The pushes, copies (same seq) kept once, with ``consent`` and with ``user_id`` and ``user_email``, as asked for.
 
-    Copies of a push (same seq) are kept once.
+    consent is the page load's latest decision at or before the push, else
+    false.  The user is that of the browser's latest login.  Both are carried in
+    one pass over the log.
     """
-    decision = F.when(F.col("event") == F.lit("consent_update"), F.col("marketing_consent"))
-    carried = carry_forward(
-        pushes.withColumn("_decision", decision), ["client_id", "session_id"], "seq", "_decision", "_consent", block,
-        unique=True,
-    )
-    return carried.withColumn("consent", F.coalesce(F.col("_consent"), F.lit(False))).drop("_decision", "_consent")
-
-
-def with_identity(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Adds ``user_id`` and ``user_email`` of the browser's latest login at or before the push.
-
-    Copies of a push (same seq) are kept once.
-    """
-    login = F.when(
-        (F.col("event") == F.lit("user_login")) & F.col("user").isNotNull() & F.col("user.id").isNotNull(),
-        F.col("user"),
-    )
-    carried = carry_forward(
-        pushes.withColumn("_login", login), ["client_id"], "seq", "_login", "_user", block, unique=True
-    )
-    return carried.select(
-        *[c for c in pushes.columns],
-        F.col("_user.id").alias("user_id"),
-        F.col("_user.email").alias("user_email"),
-    )
-
-
-def consent_state(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    return with_consent(pushes, block).select("seq", "client_id", "session_id", "event", "consent")
-
-
-def carry_identity(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    return with_identity(pushes, block).select(
+    states = {}
+    if consent:
+        pushes = pushes.withColumn("_decision", F.when(F.col("event") == "consent_update", F.col("marketing_consent")))
+        states["consent"] = ["session_id"], "_decision"
+    if login:
+        pushes = pushes.withColumn("_login", F.when((F.col("event") == "user_login") & F.col("user.id").isNotNull(), F.col("user")))
+        states["_user"] = [], "_login"
+    rows = carry_forward(pushes, "client_id", "seq", states, block)
+    if consent:
+        rows = rows.withColumn("consent", F.coalesce("consent", F.lit(False)))
+    if login:
+        rows = rows.withColumn("user_id", F.col("_user.id")).withColumn("user_email", F.col("_user.email"))
+    return rows.drop("_decision", "_login", "_user")
+
+
+def consent_state(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
+    return with_states(pushes, login=False, block=block).select("seq", "client_id", "session_id", "event", "consent")
+
+
+def carry_identity(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
+    return with_states(pushes, consent=False, block=block).select(
         "seq", "client_id", "session_id", "event", "user_id", "user_email"
     )
 
 
-def gated_pushes(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Pushes (copies kept once) with consent and carried identity attached."""
-    return with_identity(with_consent(pushes, block), block)
+def gated_pushes(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The ecommerce pushes with consent and user.  Other events but decisions and logins are left out from the start."""
+    relevant = pushes.where(F.col("event").isin("consent_update", "user_login", *ECOMMERCE_EVENTS))
+    return with_states(relevant, block=block).where(F.col("event").isin(*ECOMMERCE_EVENTS))
 
 
-def consent_gate(pushes: DataFrame, require_login: bool = True, block: int = 1 << 16) -> DataFrame:
+def consent_gate(pushes: DataFrame, require_login: bool = True, block: int = BLOCK) -> DataFrame:
     """Ecommerce pushes that may be collected: consent true and, if required, a logged-in user."""
     g = gated_pushes(pushes, block)
-    keep = F.col("event").isin(*ECOMMERCE_EVENTS) & F.col("consent")
+    keep = F.col("consent")
     if require_login:
         keep = keep & F.col("user_id").isNotNull()
     return g.where(keep).select("seq", "client_id", "session_id", "ts", "event", "user_id", "ecommerce")
@@ -110,14 +103,14 @@ def to_pixel_requests(sent: DataFrame) -> DataFrame:
     )
 
 
-def replay_pushes(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
+def replay_pushes(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
     """The pixel requests the tag would send for this push log."""
     return to_pixel_requests(consent_gate(pushes, True, block))
 
 
-def gate_outcomes(pushes: DataFrame, block: int = 1 << 16) -> DataFrame:
+def gate_outcomes(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
     """Ecommerce pushes per day, event and outcome (sent, no_consent, not_logged_in)."""
-    g = gated_pushes(pushes, block).where(F.col("event").isin(*ECOMMERCE_EVENTS))
+    g = gated_pushes(pushes, block)
     outcome = (
         F.when(~F.col("consent"), F.lit("no_consent"))
         .when(F.col("user_id").isNull(), F.lit("not_logged_in"))

@@ -15,6 +15,7 @@ Tables read:
 * ``contact_details``      contact export (``file_pos`` orders the records)
 * ``user_contacts_prior``  the stored per-user contact table
 * ``datalayer_pushes``     browser data-layer pushes
+* ``currency_rates``       published exchange rates to the euro
 """
 
 from __future__ import annotations
@@ -28,18 +29,21 @@ from pixelflow.operators import contacts as C
 from pixelflow.operators import enrich as E
 from pixelflow.operators import ingest as G
 from pixelflow.operators import tracking as TR
+from pixelflow.operators import visits as V
+from pixelflow.operators.currency import currency_normalised_revenue as _revenue_in_euro
 from pixelflow.operators.identity_graph import identity_clusters as _clusters
 from pixelflow.operators.items import ecommerce_fields as _ecommerce_fields
 from pixelflow.operators.items import event_items as _event_items
 from pixelflow.plans import jobs
 from pixelflow.session import ensure_settings, new_run_dir
 from pixelflow.sources.exports import read_events_json
-from pixelflow.sources.store import CONTACTS, ENRICHED, RAW, REJECTED, Store
+from pixelflow.sources.store import CONTACTS, DAILY_USERS, ENRICHED, RAW, REJECTED, Store
 
 # Fixed parameters of the standard reports.
 FUNNEL_USER = "user-0042"
 ENRICH_NOW = "2025-07-01 00:00:00"
 CONTACTS_NOW = "2025-07-01 06:00:00"
+LIVE_NOW = "2025-07-02 06:00:00"
 FEED_SIZE = 50
 TOP_K = 20
 RECENT_PUSHES = 5
@@ -395,3 +399,35 @@ def collector_retry_share(spark, folder):
 
 def session_attribution(spark, folder):
     return A.session_attribution(enriched_history(spark, folder))
+
+
+def currency_normalised_revenue(spark, folder):
+    return _revenue_in_euro(enriched_history(spark, folder), table(spark, folder, "currency_rates"))
+
+
+def client_visits(spark, folder):
+    return V.client_visits(datalayer_pushes(spark, folder))
+
+
+def weekly_retention(spark, folder):
+    return V.weekly_retention(enriched_history(spark, folder))
+
+
+def rolling_active_users(spark, folder):
+    """Summarise the users of every day into a fresh store, and answer from these summaries."""
+    store = Store(spark, new_run_dir(spark, "daily-users"))
+    store.append(DAILY_USERS, X.daily_user_sketches(raw_events(spark, folder)))
+    return X.rolling_active_users(store.read(DAILY_USERS))
+
+
+def live_user_contacts(spark, folder):
+    """Stream the raw events into a store that holds the enriched and contact tables; returns the contact table kept current."""
+    from pixelflow.streaming import jobs as S
+
+    store, ckpt = _stream_run(spark, "live-contacts")
+    store.replace(ENRICHED, enriched_history(spark, folder))
+    store.replace(CONTACTS, user_contacts_prior(spark, folder))
+    S.live_contacts(
+        spark, f"{folder.rstrip('/')}/collected_events.parquet", crm_profiles(spark, folder), contact_details(spark, folder), store, ckpt, LIVE_NOW
+    )
+    return store.read(CONTACTS)

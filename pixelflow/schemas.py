@@ -70,3 +70,6 @@ USER_LATEST = _struct(("user_id", S, False), ("user_email", S, True), ("loyalty_
 # Running results of the counting streams.
 EVENT_COUNTS = _struct(("event_type", S, True), ("total_events", L, True))
 TIER_REVENUE = _struct(("loyalty_status", S, True), ("revenue", T.DecimalType(38, 6), True))
+
+# A mergeable sketch of each day's distinct users; a day may have several.
+DAILY_USERS = _struct(("day", T.DateType(), True), ("users", T.BinaryType(), True))

@@ -16,7 +16,8 @@ def read_export(spark: SparkSession, location: str, schema: T.StructType) -> Dat
     Parquet and JSON Lines exports are read in parallel and must carry their
     own ``file_pos``; a JSON line without one fails the read.  JSON array
     exports (the first character is '[') are numbered here: ``file_pos`` is
-    the record's position across the files, file after file.
+    the record's position across the files, file after file.  A malformed
+    JSON file fails the read, so that no record is left out unseen.
     """
     if not location.endswith((".parquet", ".json")):
         file = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).select("path").first()
@@ -28,7 +29,7 @@ def read_export(spark: SparkSession, location: str, schema: T.StructType) -> Dat
     if first and first[0]["value"].lstrip().startswith("["):
         return _number_json_arrays(spark, location, schema)
     missing = F.raise_error(F.lit("a record of a JSON Lines export has no file_pos")).cast("bigint")
-    return spark.read.schema(schema).json(location).withColumn("file_pos", F.coalesce("file_pos", missing))
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(location).withColumn("file_pos", F.coalesce("file_pos", missing))
 
 
 def _number_json_arrays(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -44,7 +45,7 @@ def _number_json_arrays(spark: SparkSession, location: str, schema: T.StructType
     """
     record = T.StructType([f for f in schema.fields if f.name != "file_pos"])
     rows = cut_lineage(
-        spark.read.schema(record).option("multiLine", True).json(location)
+        spark.read.schema(record).option("multiLine", True).option("mode", "FAILFAST").json(location)
         .withColumn("_file", F.input_file_name())
         .withColumn("_id", F.monotonically_increasing_id())
     )

@@ -32,6 +32,8 @@ RAW, ENRICHED, CONTACTS, REJECTED = "raw_events", "enriched_events", "user_conta
 # Written by the streaming jobs.
 PIXEL_REQUESTS, USER_LATEST = "pixel_requests", "user_latest_attributes"
 EVENT_COUNTS, TIER_REVENUE = "event_counts_live", "tier_revenue_live"
+# Summaries that batch jobs add to.
+DAILY_USERS = "daily_users"
 
 SCHEMAS = {
     RAW: schemas.RAW_EVENTS,
@@ -42,6 +44,7 @@ SCHEMAS = {
     USER_LATEST: schemas.USER_LATEST,
     EVENT_COUNTS: schemas.EVENT_COUNTS,
     TIER_REVENUE: schemas.TIER_REVENUE,
+    DAILY_USERS: schemas.DAILY_USERS,
 }
 #: Tables whose ids are counted within each write and shifted by what came before.
 NUMBERED = {RAW}

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from pixelflow.operators.contacts import customer_lookup
 from pixelflow.operators.enrich import dedupe_profiles
 from pixelflow.sources.exports import read_contacts, read_export, read_profiles
 
@@ -86,3 +87,29 @@ def test_a_folder_of_json_exports_is_read_and_lines_need_a_position(spark, tmp_p
     assert [r.id for r in numbered] == ["u1", "u2", "u3"]
     with pytest.raises(Exception, match="no file_pos"):
         read_export(spark, str(unnumbered), kinds).collect()
+
+
+def test_a_cut_off_file_fails_the_read(spark, tmp_path):
+    for name, whole, cut in (("arrays", '[{"id": "u1"}]', '[{"id": "u2"}, {"id": "u'), ("lines", '{"id": "u1", "file_pos": 1}\n', '{"id": "u2", "file_pos": 2}\n{"id": "u')):
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "a.json").write_text(whole)
+        assert read_profiles(spark, str(folder)).count() == 1
+        (folder / "b.json").write_text(cut)
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read_profiles(spark, str(folder)).collect()
+
+
+def test_the_lookup_holds_the_latest_record_of_both_exports(spark):
+    # Made-up records: repeated and missing ids, ids that differ in case, padded and empty fields.
+    profiles = [("u1", "a@example.com", "gold", "DE", 1), ("u1", None, "new", "", 2), (None, "x", "x", "x", 3), ("U1", "b@example.com", None, None, 4)]
+    contacts = [("u1", " Ms. ", "007", 1), ("u2", "", "1", 2), ("u2", "Mr.", None, 3), (None, "x", "x", 4)]
+    got = customer_lookup(
+        spark.createDataFrame(profiles, "id string, email string, loyalty_status string, country string, file_pos long"),
+        spark.createDataFrame(contacts, "id string, salutation string, phone string, file_pos long"),
+    )
+    assert {tuple(r) for r in got.collect()} == {
+        ("u1", None, "new", "", "Ms.", "007", True, True),
+        ("U1", "b@example.com", None, None, None, None, True, False),
+        ("u2", None, None, None, "Mr.", None, False, True),
+    }
