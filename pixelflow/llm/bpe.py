@@ -5,14 +5,15 @@ short, the pieces are encoded, and neighbours are joined.  A join widens a
 window around the seam to the nearest places where the split pattern must cut
 whatever surrounds them (a letter or digit followed by a space or line
 break).  Tokens outside the window cannot change, so only the window is
-encoded again.  The result equals encoding the text in one go.
+encoded again.  The result equals encoding the text in one go.  Decoding joins
+the bytes of short runs of ids up the same kind of tree.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 15
+LEAF_CHARS, LEAF_IDS = 1 << 10, 1 << 10
 _CUT = re.compile(r"[^\W_](?=[ \n])")
 
 
@@ -43,8 +44,11 @@ class Codec:
     def encode(self, text: str) -> list[int]:
         return self._encode(text, 0, len(text))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
+    def decode(self, ids: Sequence[int]) -> bytes:
+        if len(ids) <= LEAF_IDS:
+            return b"".join(map(self.pieces.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self.leaf_chars:
