@@ -58,7 +58,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                     totals[name] = totals.get(name, 0) + counts[langs == name].sum(0, dtype=np.float64)
         for name, total in totals.items():
             gram = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"lang": [name] * len(gram), "gram": gram.astype(np.int32), "n": total[gram]})
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(gram), pa.string()), "gram": gram.astype(np.int32), "n": total[gram]})
 
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sums = rows.mapInArrow(count, "lang string, gram int, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

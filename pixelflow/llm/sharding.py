@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_UNIT = float(1 << 53)
+_UNIT = float(1 << 52)
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -25,7 +25,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
     def score(shard: int, weight: float) -> Column:
         draw = F.xxhash64(F.coalesce(key.cast("string"), F.lit("\0null")), F.lit(shard))
-        unit = (F.shiftrightunsigned(draw, 11).cast("double") + 0.5) / F.lit(_UNIT)
+        unit = (F.shiftrightunsigned(draw, 12).cast("double") + 0.5) / F.lit(_UNIT)  # above 0 and below 1, both exactly
         return F.struct((F.lit(-float(weight)) / F.log(unit)).alias("score"), F.lit(-shard).alias("shard"))
 
     scores = [score(i, w) for i, w in enumerate(weights) if w > 0]
@@ -42,6 +42,7 @@ def assign_shards(
     a bucket is numbered by one task, and the buckets before it are counted
     beforehand (at most shards x buckets counts).  Raise ``buckets`` with the
     input.  Rows equal in all those columns take adjoining slots in any order.
+    Columns of ``records`` named shard or slot are replaced.
     """
     columns = [key, *order]
     placed = records.withColumns(

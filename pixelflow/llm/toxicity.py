@@ -158,9 +158,9 @@ def _calibrate(held: DataFrame, ratio: np.ndarray) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"whole": whole, "passage": passage, "doublings": doublings, "toxic": part.column("toxic").cast(pa.float64())})
 
     found = held.mapInArrow(score, "whole double, passage double, doublings double, toxic double").toPandas().sort_values(["whole", "passage"]).to_numpy()
-    # Two pseudo-observations keep the curve finite and rising when the classes are separable or missing.
+    # Pseudo-observations keep the curve finite and rising when the classes are separable or missing, and a text that tells nothing ordinary.
     usual = found[:, 2].mean() if len(found) else 0.0
-    found = np.concatenate((found, [[-2.0, -2.0, usual, 0.0], [2.0, 2.0, usual, 1.0]]))
+    found = np.concatenate((found, [[-2.0, -2.0, usual, 0.0], [0.0, 0.0, 0.0, 0.0], [2.0, 2.0, usual, 1.0]]))
     design, toxic = _design(found[:, :3]), found[:, 3]
     weights = _fit(design, toxic)
     if weights[2] < 0:  # length alone must not make a text toxic
