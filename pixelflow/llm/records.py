@@ -30,9 +30,9 @@ from tokenizers import Tokenizer
 
 from pixelflow.llm.words import slices
 
-#: White space with what follows it, or alone at the end.  Byte-level tokenizers never merge across such pieces.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Pieces whose ids an encoder remembers at most.
+#: A word, else what stands up to the next white space, each with the white space before it.  Byte-level tokenizers never merge across such pieces.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]++")
+#: Pieces after which an encoder forgets those that it has not met since the last time.
 KNOWN_PIECES = 1 << 19
 HEAD, TAIL = 12, 4
 _POLYNOMIAL = 0x82F63B78  # of CRC-32C, lowest bit last
@@ -51,14 +51,16 @@ class Encoder:
         #: Bytes of an id: two if all ids fit.
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, ``width`` bytes each."""
         pieces = list(map(PIECES.findall, texts))
-        wanted = set().union(*pieces)
-        if len(self._known) + len(wanted) > KNOWN_PIECES:
-            self._known.clear()
-        if new := list(wanted - self._known.keys()):
+        if len(self._known) > KNOWN_PIECES:
+            self._older, self._known = self._known, {}
+        wanted = set().union(*pieces) - self._known.keys()
+        self._known |= {piece: self._older[piece] for piece in wanted & self._older.keys()}
+        if new := list(wanted - self._older.keys()):
             found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, f"<u{self.width}").tobytes()
             ends = np.append(np.flatnonzero(np.diff(found.word_ids)) + 1, len(found.ids)) * self.width

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from pixelflow.llm import records
 from pixelflow.llm.queries import read_tokenizer
 
-TEXTS = ["", None, "one", " 　a!\x1c! b\t\n  c\x85\u2028d", "it's 12345 héé 漢字 " * 50, " " * 70, "x" * 3000, "<|endoftext|> is plain text here", "repeated", "repeated"]
+TEXTS = ["", None, "one", " 　a!\x1c! b\t\n  c\x85\u2028d", "it's 12345 héé 漢字 " * 50, " " * 70, "x" * 3000, "<|endoftext|> is plain text here" + " " * 3, "it's (we'll) don't!a½5 x_y a1 e\u0301 naïve's,b  ,c", "repeated", "repeated"]
 
 
 def crc32c(data: bytes) -> int:
@@ -41,7 +41,7 @@ def test_a_damaged_record_is_an_error():
 @pytest.fixture(scope="module")
 def written(spark):
     location = tempfile.mkdtemp(prefix="pixelflow-records-") + "/tokens"
-    ids = [7, 3, 12, None, 5, 40, 41, 42, 9, 9]
+    ids = [7, 3, 12, None, 5, 40, 41, 42, 43, 9, 9]
     rows = [(i, t, "clash") for i, t in zip(ids, TEXTS, strict=True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
     records.write_records(docs, read_tokenizer(), location)
@@ -53,7 +53,7 @@ def test_records_come_back_in_the_order_of_ids(spark, written):
     plain = Tokenizer.from_str(read_tokenizer())
     plain.encode_special_tokens = True
     got = sorted(records.read_records(spark, location).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in got] == [None, 3, 5, 7, 9, 9, 12, 40, 41, 42]
+    assert [r.doc_id for r in got] == [None, 3, 5, 7, 9, 9, 12, 40, 41, 42, 43]
     start = 0
     for r in got:
         tokens = np.frombuffer(r.tokens, "<u4").tolist()
