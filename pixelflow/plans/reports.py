@@ -43,6 +43,7 @@ from pixelflow.sources.store import CONTACTS, DAILY_USERS, ENRICHED, RAW, REJECT
 FUNNEL_USER = "user-0042"
 ENRICH_NOW = "2025-07-01 00:00:00"
 CONTACTS_NOW = "2025-07-01 06:00:00"
+UPDATE_NOW = "2025-07-02 00:00:00"
 LIVE_NOW = "2025-07-02 06:00:00"
 FEED_SIZE = 50
 TOP_K = 20
@@ -298,6 +299,31 @@ def build_user_contacts(spark, folder):
     return store.read(CONTACTS)
 
 
+def update_enriched_events(spark, folder):
+    """Bring the stored enriched table up to date with the collected events and the CRM export; returns the table."""
+    store = Store(spark, new_run_dir(spark, "update"))
+    store.replace(ENRICHED, enriched_history(spark, folder))
+    jobs.update_enriched(spark, store, crm_profiles(spark, folder), UPDATE_NOW, raw=raw_events(spark, folder))
+    return store.read(ENRICHED)
+
+
+def nightly_refresh(spark, folder):
+    """Run the nightly chain over the request log, starting from the stored contact table; returns the contact table."""
+    store = Store(spark, new_run_dir(spark, "nightly"))
+    store.replace(CONTACTS, user_contacts_prior(spark, folder))
+    jobs.nightly_refresh(
+        spark, hit_log(spark, folder), crm_profiles(spark, folder), contact_details(spark, folder), store, "whole log", CONTACTS_NOW
+    )
+    return store.read(CONTACTS)
+
+
+def backfill_from_pushes(spark, folder):
+    """Rebuild enriched events from the push log in a fresh store; returns them."""
+    store = Store(spark, new_run_dir(spark, "backfill"))
+    jobs.backfill(spark, datalayer_pushes(spark, folder), crm_profiles(spark, folder), store, "whole log", now=ENRICH_NOW)
+    return store.read(ENRICHED).drop("id")
+
+
 # ---------------------------------------------------------------- push log
 
 

@@ -73,3 +73,6 @@ TIER_REVENUE = _struct(("loyalty_status", S, True), ("revenue", T.DecimalType(38
 
 # A mergeable sketch of each day's distinct users; a day may have several.
 DAILY_USERS = _struct(("day", T.DateType(), True), ("users", T.BinaryType(), True))
+
+# Checkouts that no purchase followed in time, as found by the stream; due_at is when the wait was over.
+ABANDONED = _struct(("raw_event_id", L, False), ("email", S, False), ("session_id", S, False), ("due_at", TS, False))

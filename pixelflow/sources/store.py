@@ -32,6 +32,7 @@ RAW, ENRICHED, CONTACTS, REJECTED = "raw_events", "enriched_events", "user_conta
 # Written by the streaming jobs.
 PIXEL_REQUESTS, USER_LATEST = "pixel_requests", "user_latest_attributes"
 EVENT_COUNTS, TIER_REVENUE = "event_counts_live", "tier_revenue_live"
+ABANDONED = "abandoned_checkouts"
 # Summaries that batch jobs add to.
 DAILY_USERS = "daily_users"
 
@@ -44,6 +45,7 @@ SCHEMAS = {
     USER_LATEST: schemas.USER_LATEST,
     EVENT_COUNTS: schemas.EVENT_COUNTS,
     TIER_REVENUE: schemas.TIER_REVENUE,
+    ABANDONED: schemas.ABANDONED,
     DAILY_USERS: schemas.DAILY_USERS,
 }
 #: Tables whose ids are counted within each write and shifted by what came before.
