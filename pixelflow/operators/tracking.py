@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions import payload as P
 from pixelflow.functions import urls as U
+from pixelflow.operators.ingest import parse_pixel_requests
 from pixelflow.operators.sequence import carry_forward
 
 ECOMMERCE_EVENTS = ("add_to_cart", "checkout", "purchase")
@@ -108,6 +109,33 @@ def replay_pushes(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
     return to_pixel_requests(consent_gate(pushes, True, block))
 
 
+def audit_requests(pushes: DataFrame, log: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Compares the collector's request log with what the browsers were allowed to send.
+
+    One row per page load and event type with the requests allowed, received,
+    lost, repeated and forbidden (sent without consent or login, or never pushed):
+    received = allowed - lost + repeated + forbidden.  The log doesn't say which push
+    a request belongs to, so they are matched by session, event type, user and
+    payload as a JSON value.  Requests that the collector refuses were sent
+    too and count as received.
+    """
+    allowed = replay_pushes(pushes, block).withColumn("allowed", F.lit(1))
+    received = parse_pixel_requests(log).withColumn("allowed", F.lit(0))
+    sides = [side.select("session_id", "event_type", "user_id", "payload", "allowed") for side in (allowed, received)]
+    # Numbers such as 1e1 take two passes to reach their final text.
+    once = F.coalesce(P.strict_json_text(F.col("payload")), F.col("payload"))
+    rows = sides[0].unionByName(sides[1]).withColumn("payload", once).withColumn("payload", F.coalesce(P.strict_json_text(F.col("payload")), F.col("payload")))
+    a, r = F.sum("allowed"), F.sum(1 - F.col("allowed"))
+    matched = rows.groupBy("session_id", "event_type", "user_id", F.md5(F.col("payload").cast("binary")).alias("payload")).agg(a.alias("a"), r.alias("r"))
+    known, both = F.col("a") > 0, {"allowed": F.col("a"), "received": F.col("r")}
+    faults = {
+        "lost": F.greatest(F.col("a") - F.col("r"), F.lit(0)),
+        "repeated": F.when(known, F.greatest(F.col("r") - F.col("a"), F.lit(0))).otherwise(0),
+        "forbidden": F.when(known, 0).otherwise(F.col("r")),
+    }
+    return matched.groupBy("session_id", "event_type").agg(*(F.sum(value).alias(name) for name, value in (both | faults).items()))
+
+
 def gate_outcomes(pushes: DataFrame, block: int = BLOCK) -> DataFrame:
     """Ecommerce pushes per day, event and outcome (sent, no_consent, not_logged_in)."""
     g = gated_pushes(pushes, block)

@@ -34,6 +34,7 @@ from pixelflow.operators.currency import currency_normalised_revenue as _revenue
 from pixelflow.operators.identity_graph import identity_clusters as _clusters
 from pixelflow.operators.items import ecommerce_fields as _ecommerce_fields
 from pixelflow.operators.items import event_items as _event_items
+from pixelflow.operators.recommend import product_recommendations as _recommendations
 from pixelflow.plans import jobs
 from pixelflow.session import ensure_settings, new_run_dir
 from pixelflow.sources.exports import read_events_json
@@ -43,11 +44,13 @@ from pixelflow.sources.store import CONTACTS, DAILY_USERS, ENRICHED, RAW, REJECT
 FUNNEL_USER = "user-0042"
 ENRICH_NOW = "2025-07-01 00:00:00"
 CONTACTS_NOW = "2025-07-01 06:00:00"
+LIVE_SINCE = "2025-06-16 00:00:00"
 UPDATE_NOW = "2025-07-02 00:00:00"
 LIVE_NOW = "2025-07-02 06:00:00"
 FEED_SIZE = 50
 TOP_K = 20
 RECENT_PUSHES = 5
+RECOMMENDED = 10
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -380,6 +383,15 @@ def collect_stream(spark, folder):
     return store.read(RAW)
 
 
+def collect_backlog_while_live(spark, folder):
+    """Load the older half of the request log while the newer one is streamed into the same store; returns the stored raw events."""
+    from pixelflow.streaming import jobs as S
+
+    store, ckpt = _stream_run(spark, "collect-backlog")
+    S.collect_backlog_while_live(spark, f"{folder.rstrip('/')}/hit_log.parquet", store, ckpt, LIVE_SINCE)
+    return store.read(RAW)
+
+
 def enrich_stream(spark, folder):
     from pixelflow.streaming import jobs as S
 
@@ -427,6 +439,10 @@ def session_attribution(spark, folder):
     return A.session_attribution(enriched_history(spark, folder))
 
 
+def product_recommendations(spark, folder):
+    return _recommendations(enriched_history(spark, folder), RECOMMENDED)
+
+
 def currency_normalised_revenue(spark, folder):
     return _revenue_in_euro(enriched_history(spark, folder), table(spark, folder, "currency_rates"))
 

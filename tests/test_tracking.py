@@ -71,3 +71,22 @@ def test_identity_clusters_follow_long_chains(spark):
     got = {r.user_id: (r.cluster, r.users, r.clients) for r in identity_clusters(df).collect()}
     assert all(v == ("u00", 12, 13) for k, v in got.items() if k != "zz")
     assert got["zz"] == ("zz", 1, 1)
+
+
+def test_audit_of_received_requests(spark):
+    # Push 5 is the only one allowed; made-up requests add faults around it.
+    good = tracking.replay_pushes(log(spark)).first().url
+    urls = [good, good.replace("userId=u1", "userId=u2"), good.replace("&userId=u1", ""), "/other?eventType=add_to_cart",
+            "/collect-pixel?eventType=purchase&sessionId=p1&userId=u1&payload=%7Bbroken"]
+
+    def audit(urls):
+        requests = spark.createDataFrame([(i, T0, url) for i, url in enumerate(urls)], schemas.HIT_LOG)
+        return {tuple(r)[:2]: tuple(r)[2:] for r in tracking.audit_requests(log(spark), requests).collect()}
+
+    cart, bought, checkout = ("p1", "add_to_cart"), ("p1", "purchase"), ("p3", "checkout")
+    # (allowed, received, lost, repeated, forbidden)
+    assert audit(urls + [good]) == {cart: (1, 4, 0, 1, 2), bought: (0, 1, 0, 0, 1), checkout: (1, 0, 1, 0, 0)}
+    assert audit([]) == {cart: (1, 0, 1, 0, 0), checkout: (1, 0, 1, 0, 0)}
+    # Spaces and the order of keys make no other JSON value.
+    other = good[: good.index("&payload=")] + "&payload=" + '{ "ecommerce" : {"items":[ {"sku":"A"}]}}'.replace(" ", "%20").replace('"', "%22")
+    assert audit([other])[cart] == (1, 1, 0, 0, 0)
