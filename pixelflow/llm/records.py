@@ -14,11 +14,11 @@ it: what a failed or repeated task left behind is never read.
 
 from __future__ import annotations
 
-import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,47 +28,112 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pixelflow.llm.words import slices
-
-#: A word, else what stands up to the next white space, each with the white space before it.  Byte-level tokenizers never merge across such pieces.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]++")
-#: Pieces after which an encoder forgets those that it has not met since the last time.
-KNOWN_PIECES = 1 << 19
+from pixelflow.llm.words import WHITESPACE, mix, slices, span_hashes, text_buffers
+
+#: Pieces of text after which an encoder forgets those that its latest texts don't have.
+KNOWN_PIECES = 1 << 20
+#: Bytes up to which a piece is told from others by its hash, and its ids are kept.
+SHORT = 64
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, np.frombuffer(string.ascii_letters.encode(), np.uint8))
+_WHITE = np.isin(_BYTES, np.frombuffer(WHITESPACE, np.uint8))
+_SIGN = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER
+#: Second bytes of the letters from À to ÿ, whose first byte is 0xC3; × and ÷ are none.
+_LATIN = (_BYTES >= 0x80) & (_BYTES < 0xC0) & (_BYTES != 0x97) & (_BYTES != 0xB7)
 HEAD, TAIL = 12, 4
 _POLYNOMIAL = 0x82F63B78  # of CRC-32C, lowest bit last
 _SCHEMA = "doc_id long, part int, file string, offset long, length long, first_token long, tokens long"
 
 
+def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all elements of the given spans, one span after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _before(flags: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.zeros(1, bool), flags))[: len(flags)]
+
+
 class Encoder:
     """Encodes texts with a byte-level tokenizer, given as the text of its JSON file.
 
-    Texts repeat most of their pieces, so each piece is encoded once and its ids are kept.
+    Texts are cut before white space that follows a visible character, and
+    between a letter and a sign or digit.  The tokenizer never merges across
+    these places.  Texts repeat most of their pieces, so each is encoded once
+    and its ids are kept.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self._tokenizer.get_vocab()
         #: Bytes of an id: two if all ids fit.
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, ``width`` bytes each."""
-        pieces = list(map(PIECES.findall, texts))
-        if len(self._known) > KNOWN_PIECES:
-            self._older, self._known = self._known, {}
-        wanted = set().union(*pieces) - self._known.keys()
-        self._known |= {piece: self._older[piece] for piece in wanted & self._older.keys()}
-        if new := list(wanted - self._older.keys()):
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, f"<u{self.width}").tobytes()
-            ends = np.append(np.flatnonzero(np.diff(found.word_ids)) + 1, len(found.ids)) * self.width
-            start = 0
-            for piece, end in zip(new, ends.tolist(), strict=True):
-                self._known[piece] = ids[start:end]
-                start = end
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # each character of a token stands for a byte
+        self._token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+        self._hashes, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, f"<u{self.width}")
+
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces, and how many each has.  Those that are ``joinable`` may follow each other in one text."""
+        sizes = ends - starts
+        text = data[_gather(starts, sizes)].tobytes()
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        runs = np.flatnonzero(np.concatenate(([True], ~(joinable[1:] & joinable[:-1]) | (np.arange(1, len(starts)) % 256 == 0), [True])))
+        cuts = bounds[runs].tolist()
+        found = self._tokenizer.encode_batch_fast([text[a:b].decode() for a, b in pairwise(cuts)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), self._ids.dtype)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right"), prepend=0)[1:]
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Ids of each text of a column, ``width`` bytes each; none for NULL."""
+        data, offsets = text_buffers(column)
+        letter = _LETTER[data] | _LATIN[data] & _before(data == 0xC3)
+        sign, white = _SIGN[data], _WHITE[data]
+        visible = letter | sign
+        cut = np.append(white & _before(visible) | sign & _before(letter), True)
+        cut[offsets] = True
+        starts = np.flatnonzero(cut)
+        starts, ends = starts[:-1], starts[1:]
+        hashes, long = span_hashes(data, starts, ends), ends - starts > SHORT
+        hashes[long] = mix(starts[long].astype(np.uint64))  # each stands for itself
+        pieces, first, piece = np.unique(hashes, return_index=True, return_inverse=True)
+
+        at = np.searchsorted(self._hashes, pieces)
+        known = np.append(self._hashes, np.uint64(0))[at] == pieces
+        known &= (at < len(self._hashes)) & ~long[first]
+        new = first[~known]
+        joinable = white[starts[new]] & visible[ends[new] - 1]
+        order = np.argsort(~joinable, kind="stable")
+        new = new[order]
+        if len(new):
+            ids, sizes = self._encode_pieces(data, starts[new], ends[new], joinable[order])
+        else:
+            ids, sizes = self._ids[:0], self._sizes[:0]
+        begin, held = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        begin[known], held[known] = self._starts[at[known]], self._sizes[at[known]]
+        fresh = np.flatnonzero(~known)[order]
+        begin[fresh], held[fresh] = len(self._ids) + np.cumsum(sizes) - sizes, sizes
+        store = np.concatenate((self._ids, ids))
+
+        counts = held[piece]
+        out = store[_gather(begin[piece], counts)].tobytes()
+        ends_of_texts = np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, offsets)] * self.width
+        self._remember(store, pieces, begin, held, fresh, ~long[first])
+        return [out[a:b] for a, b in pairwise(ends_of_texts.tolist())]
+
+    def _remember(self, store: np.ndarray, pieces: np.ndarray, begin: np.ndarray, held: np.ndarray, fresh: np.ndarray, short: np.ndarray) -> None:
+        if len(self._hashes) + len(fresh) > KNOWN_PIECES:
+            self._hashes, self._starts, self._sizes = pieces[short], begin[short], held[short]
+        else:
+            fresh = np.sort(fresh[short[fresh]])
+            at = np.searchsorted(self._hashes, pieces[fresh])
+            self._hashes = np.insert(self._hashes, at, pieces[fresh])
+            self._starts, self._sizes = np.insert(self._starts, at, begin[fresh]), np.insert(self._sizes, at, held[fresh])
+        self._ids = store
+        if len(store) > 2 * self._sizes.sum() + KNOWN_PIECES:  # mostly ids of forgotten or long pieces
+            self._ids = store[_gather(self._starts, self._sizes)]
+            self._starts = np.cumsum(self._sizes) - self._sizes
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +224,7 @@ def write_records(docs: DataFrame, tokenizer: str, location: str, end_id: int =
         with system.open_output_stream(f"{folder}/{name}") as file:
             for batch in batches:
                 for rows in slices(batch):
-                    payloads = [ids + end for ids in encoder.encode([t or "" for t in rows.column("text").to_pylist()])]
+                    payloads = [ids + end for ids in encoder.encode(rows.column("text"))]
                     records = frame(payloads)
                     file.write(b"".join(records))
                     lengths, counts = np.array([*map(len, records)]), np.array([len(p) // encoder.width for p in payloads])

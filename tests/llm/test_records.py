@@ -4,6 +4,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +39,17 @@ def test_a_damaged_record_is_an_error():
             records.unframe([damaged])
 
 
+def test_pieces_have_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(records, "KNOWN_PIECES", 2000)
+    draw, letters = random.Random(3), "ab é×÷Àz'’st \t\n\x1c\x85\u2003\u3000.,1½漢字🙂é_<|>ªº"
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 90))) for _ in range(3000)] + [None, "word " * 9, "x" * 200]
+    plain, encoder, got = Tokenizer.from_str(read_tokenizer()), records.Encoder(read_tokenizer()), []
+    for start in range(0, len(texts), 400):
+        got += encoder.encode(pa.array(texts[start : start + 400], pa.string()))
+    expected = plain.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [e.ids for e in expected]
+
+
 @pytest.fixture(scope="module")
 def written(spark):
     location = tempfile.mkdtemp(prefix="pixelflow-records-") + "/tokens"
