@@ -104,6 +104,15 @@ def test_shared_passage_is_found_in_place(spark):
     assert got == {(i, 0): (40, 100) for i in (1, 2, 3)}
 
 
+def test_passage_is_found_when_each_of_its_parts_stands_in_an_earlier_document(spark):
+    shared = prose(110, 60)
+    parts = [(i, " ".join(prose(120 + i, 40) + shared[i * 5 : i * 5 + 30] + prose(130 + i, 40)), None) for i in range(7)]
+    whole = [(i, " ".join(prose(140 + i, 40) + shared + prose(150 + i, 30)), None) for i in range(10, 14)]
+    got = passages.repeated_passages(table(spark, parts + whole)).collect()
+    assert {(i, 10) for i in (11, 12, 13)} <= {(r.doc_id, r.of_doc_id) for r in got if r.start <= 40 and r.end >= 100}
+    assert {i for r in got for i in (r.doc_id, r.of_doc_id)} == {10, 11, 12, 13}
+
+
 def test_compact_windows_cover_every_long_subsequence():
     runs = np.random.default_rng(1).integers(0, 50, 200).astype(np.uint64)
     found = list(zip(*passages.compact_windows(runs, 20), strict=True))
