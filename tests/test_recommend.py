@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from pixelflow.operators.recommend import product_recommendations
+from pixelflow.operators.recommend import best_products, product_recommendations
 
 
 def events(spark, rows):
@@ -54,3 +54,19 @@ def test_what_is_no_choice_counts_for_nothing(spark):
     assert [tuple(r) for r in product_recommendations(events(spark, rows)).collect()] == [("b", 1, "y", 0.707107)]
     assert product_recommendations(events(spark, rows[2:4])).count() == 0
     assert product_recommendations(events(spark, rows).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sets_at_once, similarities_at_once, parts", [(1000, 10_000, 1), (7, 10_000, 1), (7, 300, 3)])
+def test_only_the_best_products_leave_a_task(spark, sets_at_once, similarities_at_once, parts):
+    rng = random.Random(6)
+    skus = [f"p{i:02d}" for i in range(30)]
+    near = {(a, b): rng.choice([0.5, 0.25, 0.125]) for a in skus for b in skus if a != b}
+    sets = {f"s{i}": sorted(rng.sample(skus, rng.randint(1, 6))) for i in range(50)} | {"none": ["unknown"]}
+    similar = spark.createDataFrame([(a, b, s) for (a, b), s in near.items()], "sku string, other string, similarity double")
+    asked = spark.createDataFrame(list(sets.items()), "set string, skus array<string>")
+    got = [tuple(r) for r in best_products(asked, similar, 3, sets_at_once, similarities_at_once).collect()]
+    assert len(got) <= 3 * parts * len(sets)
+    for name, held in sets.items():
+        scores = {b: sum(near.get((a, b), 0) for a in held) for b in skus if b not in held}
+        best = sorted(((name, b, s) for b, s in scores.items() if s), key=lambda r: (-r[2], r[1]))[:3]
+        assert sorted((r for r in got if r[0] == name), key=lambda r: (-r[2], r[1]))[:3] == best
