@@ -1,4 +1,4 @@
-"""Per-browser state of the streaming consent gate.
+"""State of the streaming consent gate: the decisions and logins of each browser.
 
 This module imports nothing from the package, so Spark can ship its function
 to Python workers by value.
@@ -24,8 +24,12 @@ OUTPUT = T.StructType([
     T.StructField("ecommerce", T.StringType()),
 ])
 
-# Per browser, every consent decision as [session_id, seq, decision] and every
-# login as [seq, user id], each a JSON array in seq order.
+# Browsers are dealt over this many groups with one state each: calling Python for every
+# single browser takes longer than judging its pushes.  A checkpoint is bound to this number.
+GROUPS = 2**14
+
+# Per group, every consent decision as [client_id, session_id, seq, decision] and every
+# login as [client_id, seq, user id], each a JSON array in seq order.
 STATE = T.StructType([T.StructField("consents", T.StringType()), T.StructField("logins", T.StringType())])
 
 _COLUMNS = [f.name for f in OUTPUT.fields]
@@ -37,8 +41,20 @@ def _as_of(history: list, seq: int):
     return history[at - 1][1] if at else None
 
 
+def _values(column: pd.Series) -> list:
+    return column.astype(object).where(column.notna(), None).tolist()
+
+
+def _histories(entries: list) -> dict:
+    """[*key, seq, value] entries as lists of (seq, value) per key."""
+    histories: dict = {}
+    for *key, seq, value in entries:
+        histories.setdefault(tuple(key), []).append((seq, value))
+    return histories
+
+
 def gate_browser(key, frames, state: GroupState):
-    """One browser's new ecommerce pushes that may be sent, by the decisions and logins known so far.
+    """The new ecommerce pushes of a group of browsers that may be sent, by each browser's decisions and logins known so far.
 
     A push is judged as of its own place in the log, so one that arrives late
     isn't lost and doesn't borrow a later decision.  Pushes come in without repeats.
@@ -48,18 +64,15 @@ def gate_browser(key, frames, state: GroupState):
     decisions = pushes[(pushes["event"] == "consent_update") & pushes["consent_value"].notna()]
     named = pushes[(pushes["event"] == "user_login") & pushes["login_id"].notna()]
     if len(decisions) or len(named):
-        pages = decisions["session_id"].astype(object).where(decisions["session_id"].notna(), None)
-        consents += [[page, int(seq), bool(value)] for page, seq, value in zip(pages, decisions["seq"], decisions["consent_value"])]
-        logins += [[int(seq), user] for seq, user in zip(named["seq"], named["login_id"])]
-        consents.sort(key=lambda entry: entry[1])
-        logins.sort(key=lambda entry: entry[0])
+        consents += [[browser, page, int(seq), bool(value)] for browser, page, seq, value in zip(
+            *(_values(decisions[name]) for name in ("client_id", "session_id", "seq", "consent_value")))]
+        logins += [[browser, int(seq), user] for browser, seq, user in zip(*(_values(named[name]) for name in ("client_id", "seq", "login_id")))]
+        consents.sort(key=lambda entry: entry[2])
+        logins.sort(key=lambda entry: entry[1])
         state.update((json.dumps(consents), json.dumps(logins)))
-    by_page: dict = {}
-    for page, seq, value in consents:
-        by_page.setdefault(page, []).append((seq, value))
     asked = pushes[pushes["event"].isin(ECOMMERCE_EVENTS)].sort_values("seq")
-    pages = asked["session_id"].astype(object).where(asked["session_id"].notna(), None)
-    allowed = [bool(_as_of(by_page.get(page, []), seq)) for page, seq in zip(pages, asked["seq"])]
-    users = pd.Series([_as_of(logins, seq) for seq in asked["seq"]], index=asked.index, dtype=object)
-    sent = asked.assign(client_id=key[0], user_id=users)
-    yield sent[np.array(allowed, dtype=bool) & users.notna().to_numpy()][_COLUMNS]
+    of_page, of_browser = _histories(consents), _histories(logins)
+    places = list(zip(*(_values(asked[name]) for name in ("client_id", "session_id", "seq"))))
+    allowed = [bool(_as_of(of_page.get((browser, page), []), seq)) for browser, page, seq in places]
+    users = pd.Series([_as_of(of_browser.get((browser,), []), seq) for browser, _, seq in places], index=asked.index, dtype=object)
+    yield asked.assign(user_id=users)[np.array(allowed, dtype=bool) & users.notna().to_numpy()][_COLUMNS]

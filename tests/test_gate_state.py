@@ -67,3 +67,24 @@ def test_late_push_is_judged_as_of_its_own_place():
         ("b1", None, 2, "2024-01-01 10:00:01", "purchase", None, None, None, "{}"),
     ])
     assert late[["seq", "user_id"]].values.tolist() == [[5, "u1"]]
+
+
+def test_browsers_of_one_group_keep_their_own_decisions_and_logins():
+    state = FakeState()
+    # Made-up browsers that share a page load id.
+    first = run(gate_state.gate_browser, state, [
+        ("b1", "p1", 1, "2024-01-01 10:00:00", "consent_update", True, None, None, None),
+        ("b2", "p1", 2, "2024-01-01 10:00:01", "consent_update", False, None, None, None),
+        ("b1", "p1", 3, "2024-01-01 10:00:02", "user_login", None, "u1", None, None),
+        ("b2", "p1", 4, "2024-01-01 10:00:03", "user_login", None, "u2", None, None),
+        ("b2", "p1", 5, "2024-01-01 10:00:04", "purchase", None, None, None, "{}"),
+        ("b1", "p1", 6, "2024-01-01 10:00:05", "purchase", None, None, None, "{}"),
+    ])
+    assert first[["client_id", "seq", "user_id"]].values.tolist() == [["b1", 6, "u1"]]
+    second = run(gate_state.gate_browser, state, [
+        ("b2", "p1", 7, "2024-01-01 11:00:00", "consent_update", True, None, None, None),
+        ("b2", "p1", 8, "2024-01-01 11:00:01", "checkout", None, None, None, "{}"),
+        ("b1", "p1", 9, "2024-01-01 11:00:02", "checkout", None, None, None, "{}"),
+        ("b3", "p1", 10, "2024-01-01 11:00:03", "checkout", None, None, None, "{}"),
+    ])
+    assert second[["client_id", "seq", "user_id"]].values.tolist() == [["b2", 8, "u2"], ["b1", 9, "u1"]]
