@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pixelflow import schemas
-from pixelflow.operators import ingest, tracking
+from pixelflow.operators import identity_graph, ingest, tracking
 from pixelflow.operators.identity_graph import identity_clusters
 
 T0 = dt.datetime(2025, 6, 1, 9, 0, 0)
@@ -90,3 +92,11 @@ def test_audit_of_received_requests(spark):
     # Spaces and the order of keys make no other JSON value.
     other = good[: good.index("&payload=")] + "&payload=" + '{ "ecommerce" : {"items":[ {"sku":"A"}]}}'.replace(" ", "%20").replace('"', "%22")
     assert audit([other])[cart] == (1, 1, 0, 0, 0)
+
+
+@pytest.mark.parametrize("share", [1 << 18, 40])
+def test_components_are_the_same_in_one_share_and_in_several(spark, monkeypatch, share):
+    monkeypatch.setattr(identity_graph, "SHARE", share)
+    edges = [(i, i + 3) for i in range(0, 150)] + [(500, 400), (7, 7)]
+    got = {r.node: r.component for r in identity_graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {i: i % 3 for i in range(153)} | {400: 400, 500: 400}
