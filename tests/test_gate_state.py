@@ -88,3 +88,14 @@ def test_browsers_of_one_group_keep_their_own_decisions_and_logins():
         ("b3", "p1", 10, "2024-01-01 11:00:03", "checkout", None, None, None, "{}"),
     ])
     assert second[["client_id", "seq", "user_id"]].values.tolist() == [["b2", 8, "u2"], ["b1", 9, "u1"]]
+
+
+def test_copies_change_no_state_and_blocked_pushes_leave_their_seq():
+    state, decision, login = FakeState(), ("b1", "p1", 2, None, "consent_update", True, None, None, None), ("b1", "p1", 3, None, "user_login", None, "u1", None, None)
+    blocked, allowed = ("b1", "p1", 1, "2024-01-01 10:00:00", "purchase", None, None, None, "{}"), ("b1", "p1", 4, "2024-01-01 10:00:01", "purchase", None, None, None, "{}")
+    sent, rest = gate_state.gate_browser(("b1",), iter([pushes([blocked, decision, login, allowed])]), state)
+    assert sent[["seq", "user_id", "ecommerce"]].values.tolist() == [[4, "u1", "{}"]]
+    assert rest["seq"].tolist() == [1] and rest.drop(columns="seq").isna().all(axis=None)
+    before = state.value
+    run(gate_state.gate_browser, state, [login, decision, decision])
+    assert state.value == before
