@@ -26,9 +26,16 @@ def test_pairs_of_a_sorted_list_match_brute_force():
         found = list(spelling.one_edit_apart(words))
         assert len(found) == len(set(found))
         assert set(found) == expected
+        assert set(spelling.one_edit_apart(words, 3)) == {(i, j) for i, j in expected if min(len(words[i]), len(words[j])) <= 3}
     assert list(spelling.one_edit_apart([])) == []
 
 
+def test_lists_that_bring_no_new_pair_are_left_out(spark):
+    rows = [("abcd", 4, 0, 2, "own length"), ("xbcd", 4, 0, 2, "own length"), ("abcd", 3, 0, 1, "longer words"), ("xbcd", 3, 0, 1, "longer words"), ("abcd", 4, 2, 4, "one word")]
+    dealt = spark.createDataFrame([(word, 1, *rest) for word, *rest in rows], "word string, n long, least int, low int, high int, key string")
+    assert {(r.key, r.middle, r.words) for r in spelling._lists(dealt).collect()} == {("own length", "ab", 2), ("own length", "xb", 2)}
+
+
 def test_near_words_do_not_depend_on_how_lists_are_dealt(spark, monkeypatch):
     words = vocabulary(4, 400, 9)
     counts = spark.createDataFrame([(w, i + 1) for i, w in enumerate(words)], "word string, n long")
